@@ -1,0 +1,83 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A forum dump has hot keys: one long-running discussion thread can hold a tenth
+or more of all comments, and a hash join on the story id would send all of them
+to one task.  ``salted_join`` finds the hot keys with a cheap pre-aggregated
+count of the key column, spreads each hot key's rows of the large side over
+several salt values, and copies the matching small-side row once per salt.
+Cold keys keep salt 0 and join exactly as before, so the result is the same
+multiset of rows as a plain join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds more rows than one task should take on.
+DEFAULT_ROWS_PER_TASK = 2_000_000
+# Hot keys are kept in a broadcast table; at most this many are salted.  Any
+# others join as cold keys, which is still exact, only less balanced.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows, and how many salts each needs.
+
+    The count is a partial-then-final aggregation over the key column alone,
+    so the shuffle carries one row per key and map task.  The result has at
+    most ``rows / rows_per_task`` rows, and is capped at ``MAX_HOT_KEYS`` (the
+    heaviest kept), so it can be broadcast.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return (
+        counts.where(F.col("__n") > rows_per_task)
+        .orderBy(F.col("__n").desc())
+        .limit(MAX_HOT_KEYS)
+        .select(
+            F.col(key).alias("__hot_key"),
+            F.ceil(F.col("__n") / F.lit(rows_per_task)).cast("int").alias("__salts"),
+        )
+    )
+
+
+def salted_join(
+    large: DataFrame,
+    small: DataFrame,
+    large_key: str,
+    small_key: str,
+    how: str = "inner",
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Equi-join ``large.large_key = small.small_key`` with hot keys spread out.
+
+    ``small`` must be unique on ``small_key`` only in the sense that a plain
+    join would be correct; each small row is copied once per salt of its key,
+    and each large row meets exactly one copy, so no row is added or lost.
+    ``how`` is ``inner`` or ``left`` (large side preserved).  The result keeps
+    both sides' columns (the small key included).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = hot if hot is not None else hot_keys(large, large_key, rows_per_task)
+    hot_b = F.broadcast(hot)
+    tagged = large.join(hot_b, F.col(large_key) == F.col("__hot_key"), "left")
+    # Spread a hot key's rows by a hash of the whole row, so copies of one row
+    # land together and the spread does not depend on task order.
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    tagged = tagged.withColumn(
+        "__salt",
+        F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("__salts"))).cast("int"),
+    ).drop("__hot_key", "__salts")
+    small_tagged = small.join(hot_b, F.col(small_key) == F.col("__hot_key"), "left")
+    small_tagged = small_tagged.withColumn(
+        "__salt",
+        F.explode(
+            F.when(F.col("__salts").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("__salts") - 1)
+            )
+        ),
+    ).drop("__hot_key", "__salts")
+    cond = (tagged[large_key] == small_tagged[small_key]) & (tagged["__salt"] == small_tagged["__salt"])
+    return tagged.join(small_tagged, cond, how).drop(tagged["__salt"]).drop(small_tagged["__salt"])
