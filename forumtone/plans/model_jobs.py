@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from forumtone.functions import text as T
 from forumtone.operators import filters, joins
+from forumtone.plans import corpus_jobs as C
 from forumtone.plans import training as M
 from forumtone.plans.scoring import score_comments as score_rows
 from forumtone.session import run_folder
@@ -192,3 +193,38 @@ def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     for target, ones in (("positive", counts["p"]), ("negative", counts["q"])):
         rows.append((target, counts["n"], int(ones or 0), _auc_on(model, test, target)))
     return spark.createDataFrame(rows, "classifier string, n_test bigint, n_ones bigint, auc double")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements for the jobs whose result does not depend on fitted
+# coefficients; the cleaning chain is the one of ``corpus_jobs``.
+
+
+_DUCK_TRAINING = (
+    f"WITH {C.DUCK_DICTIONARY}, pairs AS (SELECT l.Input_id, c.retrieved_on, l.labeldjt, c.body "
+    "FROM stance_labels l JOIN comments c ON l.Input_id = c.id WHERE c.body IS NOT NULL), "
+    f"{C.duck_text_forms('pairs', 'Input_id, retrieved_on, labeldjt')}, "
+    f"ts AS (SELECT Input_id, retrieved_on, labeldjt, {C.DUCK_TERMS} AS n_grams, "
+    "CASE WHEN labeldjt = '1' THEN 1 ELSE 0 END AS positive, CASE WHEN labeldjt = '-1' THEN 1 ELSE 0 END AS negative, "
+    "CASE WHEN CAST(('0x' || substr(md5('0:' || Input_id), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.5 "
+    "THEN 'train' ELSE 'test' END AS side FROM forms), "
+    "tr AS (SELECT * FROM ts WHERE side = 'train'), "
+    "dfq AS (SELECT t AS term, count(*) AS doc_freq FROM (SELECT unnest(list_distinct(n_grams)) AS t FROM tr) GROUP BY t), "
+    "tcq AS (SELECT t AS term, count(*) AS total_count FROM (SELECT unnest(n_grams) AS t FROM tr) GROUP BY t), "
+    "vocab AS (SELECT term, doc_freq, total_count FROM dfq JOIN tcq USING (term) WHERE doc_freq >= 5) "
+)
+# The training-row CTEs alone, for statements that build on them.
+TRAINING_ROWS_CTE_SQL = _DUCK_TRAINING.rstrip()
+TRAINING_ROWS_SQL = _DUCK_TRAINING + "SELECT Input_id, retrieved_on, labeldjt, n_grams, positive, negative FROM ts"
+TRAINING_SIDES_SQL = _DUCK_TRAINING + "SELECT Input_id, retrieved_on, side FROM ts"
+TRAINING_VOCABULARY_SQL = _DUCK_TRAINING + "SELECT term, doc_freq, total_count FROM vocab"
+ACTIVE_TERMS_SQL = _DUCK_TRAINING + (
+    ", docs AS (SELECT DISTINCT Input_id, retrieved_on, n_grams FROM ts), "
+    "hits AS (SELECT Input_id, retrieved_on, list_sort(list_distinct(list(t))) AS active_terms "
+    "FROM (SELECT Input_id, retrieved_on, unnest(n_grams) AS t FROM docs) d JOIN vocab ON vocab.term = d.t "
+    "GROUP BY Input_id, retrieved_on) "
+    "SELECT ts.Input_id, ts.retrieved_on, coalesce(hits.active_terms, []) AS active_terms, "
+    "CAST(len(coalesce(hits.active_terms, [])) AS INTEGER) AS n_active "
+    "FROM ts LEFT JOIN hits ON ts.Input_id = hits.Input_id AND ts.retrieved_on = hits.retrieved_on"
+)

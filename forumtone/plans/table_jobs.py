@@ -112,3 +112,74 @@ def upsert_comment_versions(spark: SparkSession, folder: str) -> DataFrame:
     comments = TableFolder(spark, folder).comments
     merge_latest(spark, table_dir, comments)
     return merge_latest(spark, table_dir, comments)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the tables registered as views under their own names.
+
+_VERSIONS = "WITH v AS (SELECT DISTINCT id, retrieved_on, {cols} FROM comments) "
+_STORIES = (
+    "SELECT c.id, c.created_utc AS comment_timestamp, c.body AS comment_body, s.title, "
+    "s.author_flair_text AS state FROM comments c JOIN submissions s ON s.id = replace(c.link_id, 't3_', '')"
+)
+
+BINARIZED_LABELS_SQL = (
+    "SELECT Input_id, labeldem, labelgop, labeldjt, CASE WHEN labeldjt = '1' THEN 1 ELSE 0 END AS positive, "
+    "CASE WHEN labeldjt = '-1' THEN 1 ELSE 0 END AS negative FROM stance_labels"
+)
+UNQUOTED_BODIES_SQL = _VERSIONS.format(cols="body") + (
+    "SELECT id, retrieved_on, body FROM v WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')"
+)
+UNTAGGED_BODIES_SQL = _VERSIONS.format(cols="body") + (
+    "SELECT id, retrieved_on, body FROM v WHERE body IS NOT NULL AND NOT contains(body, '/s')"
+)
+STORY_KEYS_SQL = _VERSIONS.format(cols="link_id") + (
+    "SELECT id, retrieved_on, link_id, replace(link_id, 't3_', '') AS story_id FROM v"
+)
+POSTING_DAYS_SQL = _VERSIONS.format(cols="created_utc") + (
+    "SELECT id, retrieved_on, created_utc, DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS date FROM v"
+)
+LABELLED_BODIES_SQL = (
+    "SELECT l.Input_id, l.labeldem, l.labelgop, l.labeldjt, c.body AS comment_body "
+    "FROM stance_labels l JOIN comments c ON l.Input_id = c.id"
+)
+COMMENT_STORIES_SQL = _STORIES
+SCORABLE_COMMENTS_SQL = (
+    f"SELECT * FROM ({_STORIES}) WHERE comment_body IS NOT NULL AND NOT starts_with(comment_body, '&gt') "
+    "AND NOT contains(comment_body, '/s')"
+)
+KNOWN_REGION_STORIES_SQL = f"SELECT * FROM ({_STORIES}) WHERE state IN (SELECT value FROM state_names)"
+KEYED_SAMPLE_SQL = (
+    "SELECT id, retrieved_on, link_id, created_utc, score, body FROM comments "
+    "WHERE CAST(('0x' || substr(md5('0:' || id), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.02"
+)
+LABEL_CONFLICTS_SQL = (
+    "WITH u AS (SELECT Input_id, 'labeldem' AS col, labeldem AS v FROM stance_labels "
+    "UNION ALL SELECT Input_id, 'labelgop', labelgop FROM stance_labels "
+    "UNION ALL SELECT Input_id, 'labeldjt', labeldjt FROM stance_labels), "
+    "g AS (SELECT Input_id, col, count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS n_values "
+    "FROM u GROUP BY Input_id, col), "
+    "r AS (SELECT Input_id, count(*) AS n_rows FROM stance_labels GROUP BY Input_id) "
+    "SELECT g.Input_id, g.col AS \"column\", g.n_values, r.n_rows FROM g JOIN r USING (Input_id) WHERE g.n_values > 1"
+)
+COMMENT_CONFLICTS_SQL = (
+    "WITH a AS (SELECT 'subreddit_id' AS lhs, subreddit_id AS lhs_value, 'subreddit' AS rhs, "
+    "count(DISTINCT subreddit) + max(CASE WHEN subreddit IS NULL THEN 1 ELSE 0 END) AS n_values "
+    "FROM comments GROUP BY subreddit_id), "
+    "b AS (SELECT 'author' AS lhs, author AS lhs_value, 'author_flair_text' AS rhs, "
+    "count(DISTINCT author_flair_text) + max(CASE WHEN author_flair_text IS NULL THEN 1 ELSE 0 END) AS n_values "
+    "FROM comments WHERE author IS NOT NULL GROUP BY author) "
+    "SELECT * FROM a WHERE n_values > 1 UNION ALL SELECT * FROM b WHERE n_values > 1"
+)
+COMMUNITY_PAIRS_SQL = "SELECT DISTINCT subreddit_id, subreddit FROM comments"
+AUTHOR_COMBINATIONS_SQL = (
+    "SELECT DISTINCT author, can_gild, link_id, author_flair_text, author_flair_css_class, author_cakeday FROM comments"
+)
+COMMENT_FACT_ROWS_SQL = (
+    "SELECT DISTINCT id, author, subreddit_id, stickied, score, retrieved_on, permalink, parent_id, "
+    "is_submitter, gilded, edited, created_utc, body FROM comments"
+)
+LATEST_COMMENT_VERSIONS_SQL = (
+    "SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1"
+)

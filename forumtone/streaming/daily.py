@@ -13,9 +13,11 @@ with no lateness limit, so the per-id state is never expired.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -52,6 +54,9 @@ def latest_version_corrections(flagged: DataFrame, time_col: str = "created_utc"
     ``flagged`` has ``id``, ``retrieved_on``, ``time_col``, ``kept`` (the
     version passes the report filters) and 0/1 ``pos`` and ``neg``.
     """
+    # Ship this module's state function by value, so executors need not
+    # have the package installed to run it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = flagged.select(
         "id",
         "retrieved_on",
