@@ -306,14 +306,18 @@ def load_model(path: str) -> PipelineModel:
 def roc_auc(df: DataFrame, score: str, label: str) -> float | None:
     """Exact ROC AUC of ``score`` against a 0/1 ``label``; None with one class.
 
+    Rows without a score cannot be ranked and are left out.
+
     Computed by Spark ML from per-score counts over a distributed sort, so
     ties count one half and nothing is sampled.
     """
-    counts = df.agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("p"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("n"),
+    scored = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).select(
+        F.col(score).cast("double").alias("__score"), F.col(label).cast("double").alias("__label")
+    )
+    counts = scored.agg(
+        F.sum(F.when(F.col("__label") == 1, 1).otherwise(0)).alias("p"),
+        F.sum(F.when(F.col("__label") == 0, 1).otherwise(0)).alias("n"),
     ).first()
     if not counts["p"] or not counts["n"]:
         return None
-    scored = df.select(F.col(score).cast("double").alias("__score"), F.col(label).cast("double").alias("__label"))
     return float(auc_evaluator("__label", "__score").evaluate(scored))
