@@ -84,8 +84,12 @@ def author_dimension(comments: DataFrame) -> DataFrame:
 
 
 def comment_facts(comments: DataFrame) -> DataFrame:
-    """The per-comment fact columns, one row per distinct crawled version."""
-    return comments.select(*FACT_COLUMNS).dropDuplicates(["id", "retrieved_on"])
+    """The per-comment fact columns, one row per distinct crawled version.
+
+    Versions equal on ``(id, retrieved_on)`` are exact copies, so a hash
+    ``distinct`` over the fact columns collapses them without a sort.
+    """
+    return comments.select(*FACT_COLUMNS).distinct()
 
 
 def sample_by_key(df: DataFrame, key: str = "id", fraction: float = 0.02, seed: str = "0") -> DataFrame:

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 VERSION_KEY = ("id", "retrieved_on")
 
 
-def distinct_versions(df: DataFrame, keys: Sequence[str] = VERSION_KEY) -> DataFrame:
+def distinct_versions(df: DataFrame, keys: Sequence[str] = VERSION_KEY, exact_copies: bool = True) -> DataFrame:
     """One row per distinct version; exact repeats collapse.
 
-    One hash shuffle on the key; no key is hot, since a version repeats only a
-    handful of times.
+    When rows equal on ``keys`` are exact copies (as a crawl dump promises),
+    a ``distinct`` over the projected columns gives the same rows and runs as
+    a hash aggregate, partial in each map task, without sorting the corpus.
+    Otherwise ``dropDuplicates`` keeps the first row seen per key (a sort
+    aggregate, since text columns cannot sit in a hash aggregation buffer).
+    No key is hot: a version repeats only a handful of times.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct() if exact_copies else df.dropDuplicates(list(keys))
 
 
 def latest_versions(df: DataFrame, key: str = "id", order: str = "retrieved_on") -> DataFrame:

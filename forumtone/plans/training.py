@@ -141,7 +141,7 @@ def active_terms(rows: DataFrame, vocab: DataFrame, keys: tuple[str, ...] = ("In
     distinct key and joined back to every row (repeats kept).  A document's
     term list is bounded by its length.
     """
-    docs = rows.select(*keys, TERMS_COL).dropDuplicates(list(keys))
+    docs = rows.select(*keys, TERMS_COL).distinct()
     exploded = docs.select(*keys, F.explode(F.array_distinct(TERMS_COL)).alias("term"))
     hits = exploded.join(vocab.select("term"), "term")
     per_doc = hits.groupBy(*keys).agg(F.array_sort(F.collect_list("term")).alias("active_terms"))

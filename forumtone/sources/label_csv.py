@@ -3,9 +3,12 @@
 Columns are found by header name.  A row is malformed when a label cell is
 neither empty nor an integer literal (optional leading minus, then digits), or
 when the line does not have the header's number of fields; malformed rows are
-dropped.  Validation reads every label column, so the kept rows never depend
-on which columns a later step selects (the CSV parser otherwise parses only
-the columns a query needs).
+dropped.
+
+Spark's CSV parser parses only the columns a query needs, and a line with a
+missing or extra field is recognised only when every column is parsed.  So
+labels are staged: ``ingest_label_csv`` writes every column to Parquet, and
+later steps read that copy, whose rows do not depend on what they select.
 """
 
 from __future__ import annotations
