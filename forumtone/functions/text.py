@@ -91,7 +91,13 @@ def tokenize_sql(x: str) -> str:
 # ---------------------------------------------------------------- token steps
 
 
-def contraction_map_sql(spellings: Iterable[str]) -> str:
+class MapLiteral(str):
+    """SQL text of a literal map, with the byte-length range of its keys."""
+
+    key_bytes: tuple[int, int] | None = None
+
+
+def contraction_map_sql(spellings: Iterable[str]) -> MapLiteral:
     """A literal map from apostrophe-free, lower-case keys to spellings.
 
     Keys that collide keep the smallest spelling, so the map does not depend
@@ -103,17 +109,20 @@ def contraction_map_sql(spellings: Iterable[str]) -> str:
         if key and key not in mapping:
             mapping[key] = spelling
     if not mapping:
-        return "map()"
+        return MapLiteral("map()")
     if len(mapping) > MAX_DICTIONARY_ENTRIES:
         raise ValueError(
             f"contraction dictionary has {len(mapping)} keys; at most "
             f"{MAX_DICTIONARY_ENTRIES} can be inlined"
         )
     pairs = ", ".join(f"{sql_str(k)}, {sql_str(v)}" for k, v in sorted(mapping.items()))
-    return f"map({pairs})"
+    literal = MapLiteral(f"map({pairs})")
+    sizes = [len(k.encode("utf-8")) for k in mapping]
+    literal.key_bytes = (min(sizes), max(sizes))
+    return literal
 
 
-def contraction_map_from_table(spellings: DataFrame, column: str = "spelling") -> str:
+def contraction_map_from_table(spellings: DataFrame, column: str = "spelling") -> MapLiteral:
     """Read a dictionary table of correct spellings into a literal map.
 
     The table is a small, fixed dimension; at most
@@ -155,8 +164,8 @@ def unigrams_sql(lower_tokens: str) -> str:
 def is_boundary_sql(tok: str) -> str:
     """A token with a sentence mark that does not start and end with a-z."""
     return (
-        f"({tok} rlike {sql_str(MARK_CLASS)} AND NOT "
-        f"(substr({tok}, 1, 1) BETWEEN 'a' AND 'z' AND substr({tok}, -1, 1) BETWEEN 'a' AND 'z'))"
+        f"(NOT (substr({tok}, 1, 1) BETWEEN 'a' AND 'z' AND substr({tok}, -1, 1) BETWEEN 'a' AND 'z') "
+        f"AND {tok} rlike {sql_str(MARK_CLASS)})"
     )
 
 
@@ -169,18 +178,30 @@ def _tail(arr: str, skip: int) -> str:
     return f"slice({arr}, {skip + 1}, greatest(size({arr}) - {skip}, 0))"
 
 
-def bigrams_sql(marked: str) -> str:
-    """Adjacent pairs within phrases; pairs touching a boundary are NULL and dropped."""
-    pairs = f"zip_with({marked}, {_tail(marked, 1)}, (bg_a, bg_b) -> concat(bg_a, '_', bg_b))"
+def pairs_sql(marked: str) -> str:
+    """Adjacent pairs joined by ``_``; NULL where either side is a boundary or past the end."""
+    return f"zip_with({marked}, {_tail(marked, 1)}, (pr_a, pr_b) -> concat(pr_a, '_', pr_b))"
+
+
+def bigrams_from_pairs_sql(pairs: str) -> str:
     return f"filter({pairs}, bg_t -> bg_t IS NOT NULL)"
 
 
-def trigrams_sql(marked: str) -> str:
-    pairs = f"zip_with({marked}, {_tail(marked, 1)}, (tg_a, tg_b) -> concat(tg_a, '_', tg_b))"
+def trigrams_from_pairs_sql(pairs: str, marked: str) -> str:
+    """Triples: each pair extended by the token two places on; reuses the pair array."""
     triples = f"zip_with({pairs}, {_tail(marked, 2)}, (tg_ab, tg_c) -> concat(tg_ab, '_', tg_c))"
     return f"filter({triples}, tg_t -> tg_t IS NOT NULL)"
 
 
+def bigrams_sql(marked: str) -> str:
+    """Adjacent pairs within phrases; pairs touching a boundary are NULL and dropped."""
+    return bigrams_from_pairs_sql(pairs_sql(marked))
+
+
+def trigrams_sql(marked: str) -> str:
+    return trigrams_from_pairs_sql(pairs_sql(marked), marked)
+
+
 def phrases_sql(lower_tokens: str) -> str:
     """The non-empty phrases, each an array of tokens, in text order.
 
@@ -196,9 +217,30 @@ def terms_sql(unigrams: str, bigrams: str, trigrams: str) -> str:
     return f"concat({unigrams}, {bigrams}, {trigrams})"
 
 
+def lower_normalized_sql(tokens: str, mapping: str) -> str:
+    """Tokens to lower-cased, contraction-normalised tokens.
+
+    Equal to lower-casing the output of ``normalize_contractions_sql`` (the
+    dictionary's spellings are lower-case), but each token is stripped and
+    lower-cased once, and the map is consulted only for tokens whose byte
+    length lies within the keys' range.
+    """
+    bare = f"transform({tokens}, ln_tok -> lower(replace(ln_tok, {sql_str(chr(39))}, '')))"
+    bounds = getattr(mapping, "key_bytes", None)
+    if bounds is None:
+        looked_up = bare
+    else:
+        lo, hi = bounds
+        looked_up = (
+            f"transform({bare}, ln_b -> IF(octet_length(ln_b) BETWEEN {lo} AND {hi}, "
+            f"coalesce(try_element_at({mapping}, ln_b), ln_b), ln_b))"
+        )
+    return f"filter({looked_up}, ln_out -> ln_out != '')"
+
+
 def lower_normalized_tokens_sql(text: str, mapping: str) -> str:
     """Text to lower-cased, contraction-normalised tokens in one expression."""
-    return lower_tokens_sql(normalize_contractions_sql(tokenize_sql(clean_text_sql(text)), mapping))
+    return lower_normalized_sql(tokenize_sql(clean_text_sql(text)), mapping)
 
 
 def forms_struct_sql(text: str, mapping: str) -> str:
@@ -210,9 +252,10 @@ def forms_struct_sql(text: str, mapping: str) -> str:
     lt = lower_normalized_tokens_sql(text, mapping)
     inner = (
         f"named_struct('parsed', {parsed_sql('fs_lt')}, 'unigrams', {unigrams_sql('fs_lt')}, "
-        f"'bigrams', {bigrams_sql('fs_m')}, 'trigrams', {trigrams_sql('fs_m')})"
+        f"'bigrams', {bigrams_from_pairs_sql('fs_p')}, 'trigrams', {trigrams_from_pairs_sql('fs_p', 'fs_m')})"
     )
-    bound = f"transform(array({phrase_marked_sql('fs_lt')}), fs_m -> {inner})[0]"
+    with_pairs = f"transform(array({pairs_sql('fs_m')}), fs_p -> {inner})[0]"
+    bound = f"transform(array({phrase_marked_sql('fs_lt')}), fs_m -> {with_pairs})[0]"
     return f"IF({text} IS NULL, NULL, transform(array({lt}), fs_lt -> {bound})[0])"
 
 
@@ -240,11 +283,15 @@ def add_clean_forms(
     wanted = list(forms)
     keep = [c for c in df.columns]
     x = col_sql(text_col)
-    staged = df.withColumn("__tokens", F.expr(normalize_contractions_sql(tokenize_sql(clean_text_sql(x)), mapping)))
-    staged = staged.withColumn("__lt", F.expr(lower_tokens_sql("`__tokens`")))
+    if "tokens" in wanted:
+        staged = df.withColumn("__tokens", F.expr(normalize_contractions_sql(tokenize_sql(clean_text_sql(x)), mapping)))
+        staged = staged.withColumn("__lt", F.expr(lower_tokens_sql("`__tokens`")))
+    else:
+        staged = df.withColumn("__lt", F.expr(lower_normalized_tokens_sql(x, mapping)))
     needs_marked = any(f in wanted for f in ("bigrams", "trigrams", "terms"))
     if needs_marked:
         staged = staged.withColumn("__m", F.expr(phrase_marked_sql("`__lt`")))
+        staged = staged.withColumn("__p", F.expr(pairs_sql("`__m`")))
     exprs: dict[str, Column] = {}
     for form in wanted:
         if form == "clean":
@@ -258,14 +305,16 @@ def add_clean_forms(
         elif form == "unigrams":
             exprs[form] = F.expr(unigrams_sql("`__lt`"))
         elif form == "bigrams":
-            exprs[form] = F.expr(bigrams_sql("`__m`"))
+            exprs[form] = F.expr(bigrams_from_pairs_sql("`__p`"))
         elif form == "trigrams":
-            exprs[form] = F.expr(trigrams_sql("`__m`"))
+            exprs[form] = F.expr(trigrams_from_pairs_sql("`__p`", "`__m`"))
         elif form == "phrases":
             exprs[form] = F.expr(phrases_sql("`__lt`"))
         elif form == "terms":
             exprs[form] = F.expr(
-                terms_sql(unigrams_sql("`__lt`"), bigrams_sql("`__m`"), trigrams_sql("`__m`"))
+                terms_sql(
+                    unigrams_sql("`__lt`"), bigrams_from_pairs_sql("`__p`"), trigrams_from_pairs_sql("`__p`", "`__m`")
+                )
             )
         else:
             raise ValueError(f"unknown text form: {form}")
@@ -275,6 +324,10 @@ def add_clean_forms(
 def terms_from_text_sql(text: str, mapping: str) -> str:
     """Text straight to its feature terms, tokenizing once (see ``forms_struct_sql``)."""
     lt = lower_normalized_tokens_sql(text, mapping)
-    inner = f"concat({unigrams_sql('tt_lt')}, {bigrams_sql('tt_m')}, {trigrams_sql('tt_m')})"
-    bound = f"transform(array({phrase_marked_sql('tt_lt')}), tt_m -> {inner})[0]"
+    inner = (
+        f"concat({unigrams_sql('tt_lt')}, {bigrams_from_pairs_sql('tt_p')}, "
+        f"{trigrams_from_pairs_sql('tt_p', 'tt_m')})"
+    )
+    with_pairs = f"transform(array({pairs_sql('tt_m')}), tt_p -> {inner})[0]"
+    bound = f"transform(array({phrase_marked_sql('tt_lt')}), tt_m -> {with_pairs})[0]"
     return f"IF({text} IS NULL, NULL, transform(array({lt}), tt_lt -> {bound})[0])"
