@@ -17,6 +17,7 @@ repeatable and keep every row of one id on the same side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -261,19 +262,23 @@ def train_sentiment_model(
         "Input_id", "fold", FEATURES_COL, *CLASSIFIERS
     ).persist(StorageLevel.MEMORY_AND_DISK)
     stages = [text_stage(mapping), cv_model]
-    results: dict[str, CrossValidation] = {}
+    for target in CLASSIFIERS:
+        _require_both_classes(encoded, target, "the training side")
+    parallelism = max(1, min(n_folds * len(set(grid)), 8))
+
+    def fit(target: str) -> CrossValidation:
+        if cross_validate_folds:
+            return cross_validate(encoded, target, grid, n_folds, max_iter, parallelism)
+        reg = sorted(grid)[0]
+        return CrossValidation(target, [reg], [float("nan")], reg, classifier(target, reg, max_iter).fit(encoded))
+
+    # The two classifiers are independent: fit them as concurrent Spark jobs.
     try:
-        for target in CLASSIFIERS:
-            _require_both_classes(encoded, target, "the training side")
-            if cross_validate_folds:
-                result = cross_validate(encoded, target, grid, n_folds, max_iter)
-            else:
-                reg = sorted(grid)[0]
-                result = CrossValidation(target, [reg], [float("nan")], reg, classifier(target, reg, max_iter).fit(encoded))
-            results[target] = result
-            stages.append(result.model)
+        with ThreadPoolExecutor(max_workers=len(CLASSIFIERS)) as pool:
+            results = dict(zip(CLASSIFIERS, pool.map(fit, CLASSIFIERS)))
     finally:
         encoded.unpersist()
+    stages.extend(results[t].model for t in CLASSIFIERS)
     return TrainedModel(PipelineModel(stages=stages), len(cv_model.vocabulary), results)
 
 

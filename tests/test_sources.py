@@ -85,3 +85,11 @@ def test_empty_report_writes_only_a_header(spark, scratch):
     assert len(parts) == 1
     with open(os.path.join(path, parts[0])) as fh:
         assert fh.read().strip() == "date,Positive,Negative"
+
+
+def test_sql_over_views_and_region_dimension(spark):
+    from forumtone.sources.views import region_dimension, sql_over_views
+
+    regions = region_dimension(spark, ["Texas", "Ohio"])
+    got = sql_over_views(spark, {"regions_view": regions}, "SELECT count(*) AS n FROM regions_view").first()["n"]
+    assert got == 2
