@@ -20,7 +20,7 @@ from forumtone.operators import filters, joins
 from forumtone.plans import corpus_jobs as C
 from forumtone.plans import training as M
 from forumtone.plans.scoring import score_comments as score_rows
-from forumtone.session import run_folder
+from forumtone.session import run_folder, spread_for_cpu_work
 from forumtone.sources.staging import save_table, stage_parquet
 from forumtone.sources.tables import TableFolder
 
@@ -46,7 +46,7 @@ def training_rows(spark: SparkSession, folder: str, save: bool = True) -> tuple[
     labelled = M.labelled_text(t.stance_labels, t.comments)
     if save:
         labelled = save_table(labelled, "labelled_comment_text", run_folder(spark, "labelled_comment_text"))
-    rows = M.build_training_set(labelled, mapping)
+    rows = M.build_training_set(spread_for_cpu_work(labelled), mapping)
     if save:
         rows = save_table(rows, "training_rows", run_folder(spark, "training_rows"))
     return mapping, rows
@@ -178,7 +178,8 @@ def score_comments(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = TableFolder(spark, folder)
     stories = joins.join_comment_stories(t.comments, t.submissions)
-    scored = score_rows(M.load_model(saved_model_path(spark, folder)), filters.scorable(stories))
+    rows = spread_for_cpu_work(filters.scorable(stories))
+    scored = score_rows(M.load_model(saved_model_path(spark, folder)), rows)
     base = run_folder(spark, "scored_comments")
     staged = stage_parquet(scored, f"{base}/parquet")
     return save_table(staged, "scored_comments", f"{base}/table")

@@ -61,3 +61,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+
+
+def spread_for_cpu_work(df):
+    """Spread ``df`` over at least the default parallelism before heavy per-row work.
+
+    A large input arrives in many splits and is returned unchanged, with no
+    shuffle.  A small input stored as a single unsplittable file would
+    otherwise run a whole text-cleaning or scoring stage in one task; it is
+    spread round-robin instead.  The check reads only the planned partition
+    count.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

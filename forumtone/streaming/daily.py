@@ -1,90 +1,62 @@
 """Daily positive and negative shares kept current as comment records arrive.
 
 A re-crawled comment replaces its earlier version, so a daily count cannot
-just add each arriving record.  A stateful operator keyed by comment id keeps
-the contribution of the version currently counted (its crawl time, posting
-day and flags) in Spark's durable state store.  When a newer version
-arrives it emits a correction: minus the old contribution, plus the new one;
-an older or repeated version emits nothing.  Corrections go to an
-append-only file sink, and the current daily shares are their per-day sums,
-a small partial-then-final aggregation.  Records count on their posting day
-with no lateness limit, so the per-id state is never expired.
+just add each arriving record.  The stream therefore keeps, durably and
+exactly once, the narrow flagged form of every arriving version (comment id,
+crawl time, posting day, whether it passes the report filters, and its two
+flags) in a Parquet file sink; its checkpoint records which input files are
+done.  The current daily shares are read from that table: each comment's
+latest crawled version, then a per-day partial-then-final aggregate.  Late
+records count on their posting day with no lateness limit, an older version
+arriving after a newer one changes nothing, and a restart neither loses nor
+repeats a record.
+
+Everything runs as native Spark operators.  (Holding per-comment state in a
+Python state function was measured at about 2 ms per comment per core, far
+too slow for a full dump.)
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from forumtone.functions.time import epoch_day
+from forumtone.operators.versions import latest_versions
 from forumtone.streaming.ingest import read_sink, run_to_end
 
-DELTA_SCHEMA = "day int, dn long, dpos long, dneg long"
-STATE_SCHEMA = "retrieved_on long, day int, kept boolean, pos long, neg long"
-
+VERSION_SCHEMA = "id string, retrieved_on long, day int, kept boolean, pos int, neg int"
 
-def _corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["retrieved_on"].idxmax()]
-    rows = []
-    if state.exists:
-        old_ro, old_day, old_kept, old_pos, old_neg = state.get
-        if old_ro >= newest["retrieved_on"]:
-            return
-        if old_kept:
-            rows.append((old_day, -1, -old_pos, -old_neg))
-    kept = bool(newest["kept"])
-    pos, neg = int(newest["pos"]), int(newest["neg"])
-    if kept:
-        rows.append((int(newest["day"]), 1, pos, neg))
-    state.update((int(newest["retrieved_on"]), int(newest["day"]), kept, pos, neg))
-    if rows:
-        yield pd.DataFrame(rows, columns=["day", "dn", "dpos", "dneg"])
 
-
-def latest_version_corrections(flagged: DataFrame, time_col: str = "created_utc", tz: str = "UTC") -> DataFrame:
-    """Per-day count corrections from a stream of flagged comment versions.
+def flagged_versions(flagged: DataFrame, time_col: str = "created_utc", tz: str = "UTC") -> DataFrame:
+    """The narrow form of each arriving version that the daily shares need.
 
     ``flagged`` has ``id``, ``retrieved_on``, ``time_col``, ``kept`` (the
     version passes the report filters) and 0/1 ``pos`` and ``neg``.
     """
-    # Ship this module's state function by value, so executors need not
-    # have the package installed to run it.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = flagged.select(
+    return flagged.select(
         "id",
         "retrieved_on",
         F.datediff(epoch_day(time_col, tz), F.lit("1970-01-01").cast("date")).cast("int").alias("day"),
-        F.col("kept").cast("boolean").alias("kept"),
-        F.col("pos").cast("long").alias("pos"),
-        F.col("neg").cast("long").alias("neg"),
-    )
-    return rows.groupBy("id").applyInPandasWithState(
-        _corrections, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.coalesce(F.col("kept").cast("boolean"), F.lit(False)).alias("kept"),
+        F.col("pos").cast("int").alias("pos"),
+        F.col("neg").cast("int").alias("neg"),
     )
 
 
-def daily_shares_from_corrections(corrections: DataFrame) -> DataFrame:
-    """Current daily shares: per-day sums of the corrections; days with no count vanish."""
-    sums = corrections.groupBy("day").agg(
-        F.sum("dn").alias("n"), F.sum("dpos").alias("p"), F.sum("dneg").alias("q")
+def daily_shares_from_versions(versions: DataFrame) -> DataFrame:
+    """Daily shares over each comment's latest version that passes the filters."""
+    latest = latest_versions(versions).where(F.col("kept"))
+    per_day = latest.groupBy("day").agg(
+        F.avg(F.when(F.col("pos") == 1, 1.0).otherwise(0.0)).alias("Positive"),
+        F.avg(F.when(F.col("neg") == 1, 1.0).otherwise(0.0)).alias("Negative"),
     )
-    return sums.where(F.col("n") > 0).select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("date"),
-        (F.col("p") / F.col("n")).alias("Positive"),
-        (F.col("q") / F.col("n")).alias("Negative"),
+    return per_day.select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("date"), "Positive", "Negative"
     )
 
 
-def daily_share_stream(
-    spark: SparkSession, flagged: DataFrame, sink_dir: str, checkpoint_dir: str
-) -> DataFrame:
-    """Run the correction stream over all available input, then return the daily shares."""
-    run_to_end(latest_version_corrections(flagged), sink_dir, checkpoint_dir)
-    return daily_shares_from_corrections(read_sink(spark, sink_dir, DELTA_SCHEMA))
+def daily_share_stream(spark: SparkSession, flagged: DataFrame, sink_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Record every available arriving version, then return the current daily shares."""
+    run_to_end(flagged_versions(flagged), sink_dir, checkpoint_dir)
+    return daily_shares_from_versions(read_sink(spark, sink_dir, VERSION_SCHEMA))
