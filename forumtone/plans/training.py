@@ -179,6 +179,23 @@ def auc_evaluator(label: str, score: str) -> BinaryClassificationEvaluator:
     return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0)
 
 
+ROWS_PER_TRAINING_PARTITION = 50_000
+
+
+def _sized_for_iteration(df: DataFrame) -> DataFrame:
+    """Merge partitions so each holds about ``ROWS_PER_TRAINING_PARTITION`` rows.
+
+    Every optimizer iteration is one pass over the training rows; a small
+    training side spread over many partitions spends its time scheduling
+    tasks.  Merging uses ``coalesce`` (no shuffle) and never goes below one
+    partition per ``ROWS_PER_TRAINING_PARTITION`` rows, so a large training
+    side keeps its parallelism.
+    """
+    rows = df.count()
+    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def _require_both_classes(df: DataFrame, target: str, what: str) -> None:
     row = df.agg(F.sum(F.col(target)).alias("ones"), F.count(F.lit(1)).alias("n")).first()
     ones, n = row["ones"] or 0, row["n"]
@@ -260,10 +277,11 @@ def train_sentiment_model(
     vocab.unpersist()
     encoded = cv_model.transform(add_folds(training_rows, n_folds)).select(
         "Input_id", "fold", FEATURES_COL, *CLASSIFIERS
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    stages = [text_stage(mapping), cv_model]
+    )
     for target in CLASSIFIERS:
         _require_both_classes(encoded, target, "the training side")
+    encoded = _sized_for_iteration(encoded).persist(StorageLevel.MEMORY_AND_DISK)
+    stages = [text_stage(mapping), cv_model]
     parallelism = max(1, min(n_folds * len(set(grid)), 8))
 
     def fit(target: str) -> CrossValidation:
