@@ -11,7 +11,8 @@ from forumtone.operators import cleaning
 
 FORMS = ("parsed", "unigrams", "bigrams", "trigrams")
 
-# (input, parsed, unigrams, bigrams, trigrams); traced by hand from the cleaning rules.
+# (input, parsed, unigrams, bigrams, trigrams): made-up comment bodies for the test,
+# with outputs traced by hand from the cleaning rules.
 EXAMPLES = [
     ("I can't go, sir. You see?", "i can't go , sir . you see ?", "i can't go sir you see",
      "i_can't can't_go you_see", "i_can't_go"),
