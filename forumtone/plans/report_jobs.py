@@ -19,9 +19,9 @@ from forumtone.operators.versions import latest_versions
 from forumtone.plans import training as M
 from forumtone.plans.scoring import score_comments
 from forumtone.session import run_folder
-from forumtone.sources.report_csv import write_report_csv
+from forumtone.sources.report_csv import read_report_csv, write_report_csv
 from forumtone.sources.staging import stage_parquet
-from forumtone.sources.tables import TableFolder
+from forumtone.sources.tables import REPORT_SCHEMAS, TableFolder
 
 REPORT_NAMES = ("overall", "by_day", "by_region", "by_comment_score", "by_story_score")
 
@@ -37,11 +37,18 @@ def build_reports(scored: DataFrame, regions: DataFrame, tz: str = "UTC") -> dic
 
 
 def write_reports(scored: DataFrame, regions: DataFrame, out_folder: str, tz: str = "UTC") -> dict[str, DataFrame]:
-    """Compute the five reports and write each to ``out_folder/<name>`` as one CSV file."""
-    reports = build_reports(scored, regions, tz)
-    for name, report in reports.items():
-        write_report_csv(report, f"{out_folder}/{name}")
-    return reports
+    """Compute the five reports, write each to ``out_folder/<name>`` as one CSV file.
+
+    Returns the reports read back from their files (typed), so using them
+    afterwards does not recompute the aggregates.
+    """
+    spark = scored.sparkSession
+    out = {}
+    for name, report in build_reports(scored, regions, tz).items():
+        path = f"{out_folder}/{name}"
+        write_report_csv(report, path)
+        out[name] = read_report_csv(spark, path, REPORT_SCHEMAS[name], quote=True)
+    return out
 
 
 def long_form(reports: dict[str, DataFrame]) -> DataFrame:

@@ -107,3 +107,38 @@ def test_exact_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(1.0, 1), (1.0, 0), (2.0, 1), (0.0, 0)], "s double, y int")
     assert M.roc_auc(df, "s", "y") == pytest.approx(0.875)
     assert M.roc_auc(df.where("y = 1"), "s", "y") is None
+
+
+LATER_SESSION = r"""
+import json, sys
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+model = PipelineModel.load(sys.argv[1])
+rows = spark.read.json(sys.argv[2])
+out = model.transform(rows).select("Input_id", vector_to_array("positive_probability_vec")[1].alias("p"))
+print(json.dumps(sorted([r["Input_id"], r["p"]] for r in out.collect())))
+"""
+
+
+def test_saved_model_scores_new_text_in_a_later_session(spark, mapping, scratch):
+    import json
+    import os
+    import subprocess
+    import sys
+
+    labelled, rows = _planted_rows(spark, mapping, n=200)
+    trained = M.train_sentiment_model(rows, mapping, cross_validate_folds=False)
+    path = f"{scratch}/model"
+    M.save_model(trained.pipeline, path)
+    sample = labelled.limit(20)
+    sample.select("Input_id", "comment_body").write.json(f"{scratch}/rows")
+    here = M.score_probabilities(trained.pipeline, sample).select("Input_id", "pos_probability").collect()
+    done = subprocess.run(
+        [sys.executable, "-c", LATER_SESSION, path, f"{scratch}/rows"],
+        capture_output=True, text=True, timeout=600, env=dict(os.environ),
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    later = json.loads(done.stdout.strip().splitlines()[-1])
+    assert later == sorted([r["Input_id"], r["pos_probability"]] for r in here)
