@@ -42,8 +42,15 @@ class TrainingData:
 def training_rows(spark: SparkSession, folder: str, save: bool = True) -> tuple[str, DataFrame]:
     """Labelled comment text and training rows of a folder, each saved as a table."""
     t = TableFolder(spark, folder)
-    mapping = T.contraction_map_from_table(t.contraction_spellings)
-    labelled = M.labelled_text(t.stance_labels, t.comments)
+    return training_rows_from(spark, t.stance_labels, t.comments, t.contraction_spellings, save)
+
+
+def training_rows_from(
+    spark: SparkSession, labels: DataFrame, comments: DataFrame, spellings: DataFrame, save: bool = True
+) -> tuple[str, DataFrame]:
+    """Training rows from label and comment frames (for instance, bucketed staged copies)."""
+    mapping = T.contraction_map_from_table(spellings)
+    labelled = M.labelled_text(labels, comments)
     if save:
         labelled = save_table(labelled, "labelled_comment_text", run_folder(spark, "labelled_comment_text"))
     rows = M.build_training_set(spread_for_cpu_work(labelled), mapping)
@@ -113,7 +120,13 @@ _TRAINED: dict[tuple[str, str], tuple[str, list[tuple], PipelineModel]] = {}
 
 
 def _train_and_save(spark: SparkSession, folder: str) -> tuple[str, list[tuple]]:
-    data = training_data(spark, folder)
+    path, summary, pipeline = train_and_save(spark, training_data(spark, folder))
+    _TRAINED[(spark.sparkContext.applicationId, folder)] = (path, summary, pipeline)
+    return path, summary
+
+
+def train_and_save(spark: SparkSession, data: TrainingData) -> tuple[str, list[tuple], PipelineModel]:
+    """Cross-validate and refit both classifiers on the training side, save, and summarise."""
     trained = M.train_sentiment_model(data.train, data.mapping, grid=(1.0,), n_folds=5)
     path = run_folder(spark, "sentiment_model")
     M.save_model(trained.pipeline, path)
@@ -127,8 +140,7 @@ def _train_and_save(spark: SparkSession, folder: str) -> tuple[str, list[tuple]]
             target, cv.best_reg, n.get("train", 0), n.get("test", 0), trained.vocab_size,
             cv.mean_auc[cv.grid.index(cv.best_reg)], _auc_on(trained.pipeline, data.test, target),
         ))
-    _TRAINED[(spark.sparkContext.applicationId, folder)] = (path, summary, trained.pipeline)
-    return path, summary
+    return path, summary, trained.pipeline
 
 
 def saved_model_path(spark: SparkSession, folder: str) -> str:

@@ -20,7 +20,7 @@ from forumtone.plans import training as M
 from forumtone.plans.scoring import score_comments
 from forumtone.session import run_folder
 from forumtone.sources.report_csv import read_report_csv, write_report_csv
-from forumtone.sources.staging import stage_parquet
+from forumtone.sources.staging import save_bucketed_table, stage_parquet
 from forumtone.sources.tables import REPORT_SCHEMAS, TableFolder
 
 REPORT_NAMES = ("overall", "by_day", "by_region", "by_comment_score", "by_story_score")
@@ -71,15 +71,16 @@ def long_form(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def scored_latest_comments(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+def scored_latest_comments(
+    spark: SparkSession, comments: DataFrame, submissions: DataFrame, model_path: str
+) -> DataFrame:
     """Each comment's latest version, story-joined, filtered and scored; staged as Parquet.
 
     Story id and both vote scores are carried through the story join, so the
     score reports need no further joins.
     """
-    t = TableFolder(spark, folder)
-    latest = latest_versions(t.comments.select("id", "link_id", "created_utc", "body", "retrieved_on", "score"))
-    stories = joins.join_comment_stories(latest, t.submissions, carry=("story_id", "comment_score", "submission_score"))
+    latest = latest_versions(comments.select("id", "link_id", "created_utc", "body", "retrieved_on", "score"))
+    stories = joins.join_comment_stories(latest, submissions, carry=("story_id", "comment_score", "submission_score"))
     scored = score_comments(
         M.load_model(model_path), filters.scorable(stories), keep=("story_id", "comment_score", "submission_score")
     )
@@ -87,9 +88,26 @@ def scored_latest_comments(spark: SparkSession, folder: str, model_path: str) ->
 
 
 def sentiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train, score and report in one run; returns the five reports in long form."""
-    from forumtone.plans.model_jobs import saved_model_path
+    """Stage, train, score and report in one run; returns the five reports in long form.
+
+    Comments and labels are staged once as tables bucketed by comment id, so
+    the label join and the latest-version selection read co-located buckets
+    instead of shuffling the comment table again.  The model is trained on
+    the staged copies and saved below the shared root.
+    """
+    from forumtone.plans import model_jobs
 
-    scored = scored_latest_comments(spark, folder, saved_model_path(spark, folder))
-    reports = write_reports(scored, TableFolder(spark, folder).state_names, run_folder(spark, "reports"))
+    t = TableFolder(spark, folder)
+    base = run_folder(spark, "report_job")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    comments = save_bucketed_table(
+        t.comments.select("id", "link_id", "created_utc", "body", "retrieved_on", "score"),
+        "staged_comment_versions", f"{base}/comments", "id", buckets,
+    )
+    labels = save_bucketed_table(t.stance_labels, "staged_stance_labels", f"{base}/labels", "Input_id", buckets)
+    mapping, rows = model_jobs.training_rows_from(spark, labels, comments, t.contraction_spellings)
+    data = model_jobs.TrainingData(mapping, M.split_train_test(rows))
+    model_path, _, _ = model_jobs.train_and_save(spark, data)
+    scored = scored_latest_comments(spark, comments, t.submissions, model_path)
+    reports = write_reports(scored, t.state_names, f"{base}/reports")
     return long_form(reports)

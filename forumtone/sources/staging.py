@@ -55,3 +55,23 @@ def list_folders(spark, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def save_bucketed_table(
+    df: DataFrame, name: str, path: str, key: str, buckets: int, mode: str = "overwrite"
+) -> DataFrame:
+    """Store ``df`` as catalog table ``name`` at ``path``, hash-bucketed and sorted by ``key``.
+
+    One shuffle at write time; afterwards joins, windows and aggregations
+    keyed by ``key`` (against another table bucketed the same way) read
+    co-located buckets with no exchange.
+    """
+    (
+        df.write.mode(mode)
+        .format("parquet")
+        .option("path", path)
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(name)
+    )
+    return df.sparkSession.table(name)
