@@ -60,24 +60,29 @@ def training_rows_from(
 
 
 def training_data(spark: SparkSession, folder: str) -> TrainingData:
+    """Training rows of a folder with their repeatable train/test side."""
     mapping, rows = training_rows(spark, folder)
     return TrainingData(mapping, M.split_train_test(rows))
 
 
 def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled comment pairs as n-gram terms with positive and negative targets (both steps saved as tables)."""
     return training_rows(spark, folder)[1]
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training row's side, 'train' or 'test', from a hash bucket of its comment id."""
     return M.split_train_test(training_rows(spark, folder, save=False)[1]).select("Input_id", "retrieved_on", "side")
 
 
 def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary chosen on the training side: terms in at least 5 rows, at most 262,144 by count."""
     data = training_data(spark, folder)
     return M.fit_vocabulary(data.train).select("term", "doc_freq", "total_count")
 
 
 def vectorize(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training row's distinct vocabulary terms, sorted, and their number."""
     data = training_data(spark, folder)
     vocab = M.fit_vocabulary(data.train)
     encoded = M.active_terms(data.rows, vocab)

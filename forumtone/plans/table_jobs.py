@@ -26,6 +26,7 @@ def _versions(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def binarize_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every label row with 0/1 targets from the exact text of ``labeldjt``: for (1) positive, against (-1) negative."""
     labels = TableFolder(spark, folder).stance_labels
     return filters.binarize_labels(labels).select(
         "Input_id", "labeldem", "labelgop", "labeldjt", "positive", "negative"
@@ -33,18 +34,22 @@ def binarize_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_quoted(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions whose raw body is present and does not start with ``&gt`` (quoted replies dropped)."""
     return filters.drop_quoted(_versions(spark, folder, "body"))
 
 
 def drop_sarcastic(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions whose raw body is present and does not contain ``/s`` (sarcasm tags dropped)."""
     return filters.drop_sarcastic(_versions(spark, folder, "body"))
 
 
 def story_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version's story id: its ``link_id`` with every ``t3_`` removed."""
     return filters.story_key(_versions(spark, folder, "link_id"))
 
 
 def epoch_to_date(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Each version's posting day in zone ``tz`` (default UTC), independent of the session zone."""
     return filters.epoch_to_date(_versions(spark, folder, "created_utc"), tz=tz)
 
 
@@ -58,6 +63,7 @@ def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comment_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments joined to their stories (title, and the story author's flair as ``state``)."""
     t = TableFolder(spark, folder)
     return joins.join_comment_stories(t.comments, t.submissions).select(*STORY_COLUMNS)
 
@@ -74,31 +80,38 @@ def scorable_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Story-joined comments whose state is exactly an accepted region name."""
     return joins.keep_known_regions(comment_stories(spark, folder), TableFolder(spark, folder).state_names)
 
 
 def sample_corpus(spark: SparkSession, folder: str, fraction: float = 0.02, seed: str = "0") -> DataFrame:
+    """A repeatable sample of the comment rows keyed by comment id (default 2%, seed '0')."""
     comments = TableFolder(spark, folder).comments.select("id", "retrieved_on", "link_id", "created_utc", "score", "body")
     return audit.sample_by_key(comments, "id", fraction, seed)
 
 
 def check_label_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled ids whose rows disagree on a label column, with the number of values and rows."""
     return audit.label_dependency_violations(TableFolder(spark, folder).stance_labels)
 
 
 def check_comment_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Community ids with several names, and authors with several flairs."""
     return audit.comment_dependency_violations(TableFolder(spark, folder).comments)
 
 
 def subreddit_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct (subreddit_id, subreddit) pairs of the comment table."""
     return audit.subreddit_dimension(TableFolder(spark, folder).comments)
 
 
 def author_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct combinations of the author-related comment columns."""
     return audit.author_dimension(TableFolder(spark, folder).comments)
 
 
 def comment_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-comment fact columns, one row per distinct crawled version."""
     return audit.comment_facts(TableFolder(spark, folder).comments)
 
 
