@@ -76,6 +76,7 @@ def collapse_whitespace_sql(x: str) -> str:
 
 
 def normalize_whitespace_sql(x: str) -> str:
+    """Delete literal backslash-n, then collapse white space."""
     return collapse_whitespace_sql(delete_backslash_n_sql(x))
 
 
@@ -85,6 +86,7 @@ def clean_text_sql(x: str) -> str:
 
 
 def tokenize_sql(x: str) -> str:
+    """All tokens of already-cleaned text, in order (group 0 of each match)."""
     return f"regexp_extract_all({x}, {sql_str(TOKEN_PATTERN)}, 0)"
 
 
@@ -149,14 +151,17 @@ def normalize_contractions_sql(tokens: str, mapping: str) -> str:
 
 
 def lower_tokens_sql(tokens: str) -> str:
+    """Each token lower-cased by the Unicode default mapping."""
     return f"transform({tokens}, lw_tok -> lower(lw_tok))"
 
 
 def parsed_sql(lower_tokens: str) -> str:
+    """Tokens joined by single spaces; no tokens give an empty string."""
     return f"array_join({lower_tokens}, ' ')"
 
 
 def unigrams_sql(lower_tokens: str) -> str:
+    """Tokens that are not exactly one of the six sentence marks."""
     marks = ", ".join(sql_str(m) for m in MARKS)
     return f"filter({lower_tokens}, ug_tok -> NOT ug_tok IN ({marks}))"
 
@@ -184,6 +189,7 @@ def pairs_sql(marked: str) -> str:
 
 
 def bigrams_from_pairs_sql(pairs: str) -> str:
+    """The non-NULL entries of a pair array: the bigrams."""
     return f"filter({pairs}, bg_t -> bg_t IS NOT NULL)"
 
 
@@ -199,6 +205,7 @@ def bigrams_sql(marked: str) -> str:
 
 
 def trigrams_sql(marked: str) -> str:
+    """Adjacent triples within phrases; triples touching a boundary are dropped."""
     return trigrams_from_pairs_sql(pairs_sql(marked), marked)
 
 
@@ -214,6 +221,7 @@ def phrases_sql(lower_tokens: str) -> str:
 
 
 def terms_sql(unigrams: str, bigrams: str, trigrams: str) -> str:
+    """Unigrams, then bigrams, then trigrams, as one array."""
     return f"concat({unigrams}, {bigrams}, {trigrams})"
 
 
@@ -260,6 +268,7 @@ def forms_struct_sql(text: str, mapping: str) -> str:
 
 
 def forms_terms_sql(forms: str) -> str:
+    """Feature terms from a struct of the four forms."""
     return f"concat({forms}.unigrams, {forms}.bigrams, {forms}.trigrams)"
 
 

@@ -27,6 +27,7 @@ REPORT_NAMES = ("overall", "by_day", "by_region", "by_comment_score", "by_story_
 
 
 def build_reports(scored: DataFrame, regions: DataFrame, tz: str = "UTC") -> dict[str, DataFrame]:
+    """The five reports of a scored frame, keyed by name."""
     return {
         "overall": shares.share_overall(scored),
         "by_day": shares.share_by_day(scored, "comment_timestamp", tz),

@@ -320,6 +320,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a pipeline saved by ``save_model``."""
     return PipelineModel.load(path)
 
 

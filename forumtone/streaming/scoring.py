@@ -46,6 +46,7 @@ def score_comment_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
+    """Score every available arriving file into the Parquet sink, then return the sink."""
     stream = read_dump_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     run_to_end(scored_stream(stream, submissions, model), sink_dir, checkpoint_dir)
     return read_sink(spark, sink_dir, SCORED_SCHEMA)
