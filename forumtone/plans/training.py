@@ -144,7 +144,8 @@ def active_terms(rows: DataFrame, vocab: DataFrame, keys: tuple[str, ...] = ("In
     """
     docs = rows.select(*keys, TERMS_COL).distinct()
     exploded = docs.select(*keys, F.explode(F.array_distinct(TERMS_COL)).alias("term"))
-    hits = exploded.join(vocab.select("term"), "term")
+    # The vocabulary is bounded by the vocabulary size parameter, so it is broadcast.
+    hits = exploded.join(F.broadcast(vocab.select("term")), "term")
     per_doc = hits.groupBy(*keys).agg(F.array_sort(F.collect_list("term")).alias("active_terms"))
     out = rows.join(per_doc, list(keys), "left")
     out = out.withColumn("active_terms", F.coalesce("active_terms", F.array().cast("array<string>")))
