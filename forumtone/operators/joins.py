@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumtone.operators.filters import story_key
-from forumtone.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
+from forumtone.operators.skew import salted_join
 
 # Dimension tables (region names, map outlines) up to this many rows are
 # broadcast; larger ones take a shuffle join.
@@ -44,14 +44,15 @@ def join_comment_stories(
     submissions: DataFrame,
     flair_col: str = "author_flair_text",
     carry: tuple[str, ...] = (),
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Attach each comment to its story: title, and the story author's flair as ``state``.
 
     The story id is ``link_id`` without ``t3_``; comments whose story is
     absent vanish.  Submission ids are unique, so no rows are added.  Hot
     stories (a long discussion thread) are salted so no task takes all of
-    their comments.  Output: id, comment_timestamp, comment_body, title,
+    their comments; the threshold is ``rows_per_task``, else the session
+    setting ``forumtone.skew.rowsPerTask``.  Output: id, comment_timestamp, comment_body, title,
     state, then any ``carry`` columns (``story_id``, ``comment_score``,
     ``submission_score`` and comment columns such as ``retrieved_on``).
     """

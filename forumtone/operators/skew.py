@@ -14,8 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more rows than one task should take on.
+# A key is hot when it holds more rows than one task should take on.  The
+# session setting ``forumtone.skew.rowsPerTask`` overrides the default.
 DEFAULT_ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK_CONF = "forumtone.skew.rowsPerTask"
+
+
+def hot_key_threshold(df: DataFrame) -> int:
+    """The hot-key threshold for joins over ``df``: the session setting, else the default."""
+    return int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
 # Hot keys are kept in a broadcast table; at most this many are salted.  Any
 # others join as cold keys, which is still exact, only less balanced.
 MAX_HOT_KEYS = 10_000
@@ -47,7 +54,7 @@ def salted_join(
     large_key: str,
     small_key: str,
     how: str = "inner",
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    rows_per_task: int | None = None,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``large.large_key = small.small_key`` with hot keys spread out.
@@ -60,7 +67,9 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = hot if hot is not None else hot_keys(large, large_key, rows_per_task)
+    if hot is None:
+        threshold = rows_per_task if rows_per_task is not None else hot_key_threshold(large)
+        hot = hot_keys(large, large_key, threshold)
     hot_b = F.broadcast(hot)
     tagged = large.join(hot_b, F.col(large_key) == F.col("__hot_key"), "left")
     # Spread a hot key's rows by a hash of the whole row, so copies of one row

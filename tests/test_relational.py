@@ -157,3 +157,17 @@ def test_sample_by_key_keeps_all_rows_of_a_key(spark):
     assert all(v == 10 for v in per_key.values())
     assert 0 < len(per_key) < 50
     assert _bag(audit.sample_by_key(df.repartition(7), fraction=0.3), "id", "n") == _bag(kept, "id", "n")
+
+
+def test_hot_key_threshold_comes_from_the_session(spark):
+    rows = [(f"c{i}", "t3_hot", i, "b", i, i) for i in range(40)]
+    comments = _comments(spark, rows)
+    subs = spark.createDataFrame([("hot", "H", "Ohio", 1)], "id string, title string, author_flair_text string, score long")
+    spark.conf.set("forumtone.skew.rowsPerTask", "10")
+    try:
+        got = joins.join_comment_stories(comments, subs)
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        assert got.count() == 40
+        assert "> 10)" in plan
+    finally:
+        spark.conf.unset("forumtone.skew.rowsPerTask")
