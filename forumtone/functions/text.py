@@ -241,7 +241,7 @@ def lower_normalized_sql(tokens: str, mapping: str) -> str:
         lo, hi = bounds
         looked_up = (
             f"transform({bare}, ln_b -> IF(octet_length(ln_b) BETWEEN {lo} AND {hi}, "
-            f"coalesce(try_element_at({mapping}, ln_b), ln_b), ln_b))"
+            f"coalesce(lower(try_element_at({mapping}, ln_b)), ln_b), ln_b))"
         )
     return f"filter({looked_up}, ln_out -> ln_out != '')"
 

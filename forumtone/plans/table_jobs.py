@@ -9,7 +9,6 @@ table with its files in a fresh folder below the shared root (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumtone.operators import audit, filters, joins
 from forumtone.operators.versions import distinct_versions, merge_latest

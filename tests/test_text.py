@@ -153,3 +153,14 @@ def test_short_token_lists(spark, mapping, n):
     row = _forms(spark, mapping, [body])[0]
     assert len(row["bigrams"]) == max(n - 1, 0)
     assert len(row["trigrams"]) == max(n - 2, 0)
+
+
+def test_lower_case_path_equals_lowering_the_normalized_tokens(spark):
+    # A made-up dictionary with a capitalised spelling, to compare both paths.
+    mapping = T.contraction_map_sql(["O'Neil's", "don't", "y'all"])
+    df = spark.createDataFrame([(["ONeils", "Dont", "YALL", "x'y", "'", "Été"],)], "tokens array<string>")
+    row = df.select(
+        F.expr(T.lower_tokens_sql(T.normalize_contractions_sql("tokens", mapping))).alias("a"),
+        F.expr(T.lower_normalized_sql("tokens", mapping)).alias("b"),
+    ).first()
+    assert row["a"] == row["b"] == ["o'neil's", "don't", "y'all", "xy", "été"]
