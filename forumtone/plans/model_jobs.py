@@ -52,10 +52,12 @@ def training_rows_from(
     mapping = T.contraction_map_from_table(spellings)
     labelled = M.labelled_text(labels, comments)
     if save:
-        labelled = save_table(labelled, "labelled_comment_text", run_folder(spark, "labelled_comment_text"))
+        labelled = save_table(
+            labelled, "labelled_comment_text", run_folder(spark, "labelled_comment_text"), mode="overwrite"
+        )
     rows = M.build_training_set(spread_for_cpu_work(labelled), mapping)
     if save:
-        rows = save_table(rows, "training_rows", run_folder(spark, "training_rows"))
+        rows = save_table(rows, "training_rows", run_folder(spark, "training_rows"), mode="overwrite")
     return mapping, rows
 
 
@@ -135,8 +137,8 @@ def train_and_save(spark: SparkSession, data: TrainingData) -> tuple[str, list[t
     trained = M.train_sentiment_model(data.train, data.mapping, grid=(1.0,), n_folds=5)
     path = run_folder(spark, "sentiment_model")
     M.save_model(trained.pipeline, path)
-    # Saving again over the same place must succeed and change nothing.
-    M.save_model(trained.pipeline, path)
+    # Saving again over the model this run just saved must succeed and change nothing.
+    M.save_model(trained.pipeline, path, overwrite=True)
     sizes = data.rows.groupBy("side").count().collect()
     n = {r["side"]: r["count"] for r in sizes}
     summary = []
@@ -199,7 +201,7 @@ def score_comments(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_rows(M.load_model(saved_model_path(spark, folder)), rows)
     base = run_folder(spark, "scored_comments")
     staged = stage_parquet(scored, f"{base}/parquet")
-    return save_table(staged, "scored_comments", f"{base}/table")
+    return save_table(staged, "scored_comments", f"{base}/table", mode="overwrite")
 
 
 def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,9 +103,11 @@ def sentiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     comments = save_bucketed_table(
         t.comments.select("id", "link_id", "created_utc", "body", "retrieved_on", "score"),
-        "staged_comment_versions", f"{base}/comments", "id", buckets,
+        "staged_comment_versions", f"{base}/comments", "id", buckets, mode="overwrite",
+    )
+    labels = save_bucketed_table(
+        t.stance_labels, "staged_stance_labels", f"{base}/labels", "Input_id", buckets, mode="overwrite"
     )
-    labels = save_bucketed_table(t.stance_labels, "staged_stance_labels", f"{base}/labels", "Input_id", buckets)
     mapping, rows = model_jobs.training_rows_from(spark, labels, comments, t.contraction_spellings)
     data = model_jobs.TrainingData(mapping, M.split_train_test(rows))
     model_path, _, _ = model_jobs.train_and_save(spark, data)

@@ -58,7 +58,7 @@ def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
     joined = joins.attach_labels(t.stance_labels, t.comments).select(
         "Input_id", "labeldem", "labelgop", "labeldjt", "comment_body"
     )
-    return save_table(joined, "labelled_comments", run_folder(spark, "labelled_comments"))
+    return save_table(joined, "labelled_comments", run_folder(spark, "labelled_comments"), mode="overwrite")
 
 
 def comment_stories(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +69,15 @@ def comment_stories(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_comment_stories(spark: SparkSession, folder: str) -> DataFrame:
     """Comments with their story title and the story author's flair, saved as ``comment_stories``."""
-    return save_table(comment_stories(spark, folder), "comment_stories", run_folder(spark, "comment_stories"))
+    return save_table(
+        comment_stories(spark, folder), "comment_stories", run_folder(spark, "comment_stories"), mode="overwrite"
+    )
 
 
 def scorable_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Story-joined comments that may be scored, saved as ``scorable_comments``."""
     kept = filters.scorable(comment_stories(spark, folder))
-    return save_table(kept, "scorable_comments", run_folder(spark, "scorable_comments"))
+    return save_table(kept, "scorable_comments", run_folder(spark, "scorable_comments"), mode="overwrite")
 
 
 def keep_known_regions(spark: SparkSession, folder: str) -> DataFrame:

@@ -315,9 +315,10 @@ def score_probabilities(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop(*[c for c in drop if c not in df.columns])
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save the whole pipeline, replacing anything at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Save the whole pipeline; with ``overwrite`` a model saved there earlier is replaced."""
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
 
 
 def load_model(path: str) -> PipelineModel:

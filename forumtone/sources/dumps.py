@@ -20,11 +20,11 @@ def read_json_dump(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
-def ingest_comment_dump(spark: SparkSession, dump_path: str, staged_path: str, mode: str = "overwrite") -> DataFrame:
+def ingest_comment_dump(spark: SparkSession, dump_path: str, staged_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the comment dump with its 23-field schema and stage it as Parquet."""
     return stage_parquet(read_json_dump(spark, dump_path, COMMENT_SCHEMA), staged_path, mode)
 
 
-def ingest_submission_dump(spark: SparkSession, dump_path: str, staged_path: str, mode: str = "overwrite") -> DataFrame:
+def ingest_submission_dump(spark: SparkSession, dump_path: str, staged_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the story dump with its 16-field schema and stage it as Parquet."""
     return stage_parquet(read_json_dump(spark, dump_path, SUBMISSION_SCHEMA), staged_path, mode)

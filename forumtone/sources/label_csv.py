@@ -44,6 +44,6 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def ingest_label_csv(spark: SparkSession, csv_path: str, staged_path: str, mode: str = "overwrite") -> DataFrame:
+def ingest_label_csv(spark: SparkSession, csv_path: str, staged_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the label CSV, drop malformed rows, and stage typed labels as Parquet."""
     return stage_parquet(read_labels_csv(spark, csv_path), staged_path, mode)

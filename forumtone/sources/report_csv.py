@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_report_csv(report: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_report_csv(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report as a single CSV part file with a header line.
 
     Reports are aggregates (one row per day, state or score), so gathering

@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame
 def stage_parquet(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``df`` to Parquet at ``path`` and return the rows read back."""
+    """Write ``df`` to Parquet at ``path`` and return the rows read back.
+
+    By default an existing ``path`` is an error; pass ``mode="overwrite"`` to
+    replace a copy this run staged earlier.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,11 +31,13 @@ def stage_parquet(
     return df.sparkSession.read.parquet(path)
 
 
-def save_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> DataFrame:
+def save_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists") -> DataFrame:
     """Store ``df`` as catalog table ``name`` with its files at ``path``.
 
     The table is external (its data lives at the given shared path), so
     later queries in the session can read it by name with ``spark.table``.
+    With ``mode="overwrite"`` an existing catalog entry of that name is
+    replaced; dropping an external table leaves its files in place.
     """
     df.write.mode(mode).format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
@@ -58,7 +64,7 @@ def list_folders(spark, path: str) -> list[str]:
 
 
 def save_bucketed_table(
-    df: DataFrame, name: str, path: str, key: str, buckets: int, mode: str = "overwrite"
+    df: DataFrame, name: str, path: str, key: str, buckets: int, mode: str = "errorifexists"
 ) -> DataFrame:
     """Store ``df`` as catalog table ``name`` at ``path``, hash-bucketed and sorted by ``key``.
 

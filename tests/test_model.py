@@ -39,7 +39,7 @@ def test_planted_signal_is_learnt_on_held_out_rows(spark, mapping, scratch):
     # The saved model cleans raw text itself and scores exactly as in memory.
     path = f"{scratch}/model"
     M.save_model(trained.pipeline, path)
-    M.save_model(trained.pipeline, path)
+    M.save_model(trained.pipeline, path, overwrite=True)
     reloaded = M.load_model(path)
     a = M.score_probabilities(trained.pipeline, labelled).select("Input_id", "pos_probability", "neg_probability")
     b = M.score_probabilities(reloaded, labelled).select("Input_id", "pos_probability", "neg_probability")

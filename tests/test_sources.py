@@ -5,6 +5,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from forumtone.sources import dumps, label_csv, report_csv, staging
 from forumtone.sources.tables import COMMENT_SCHEMA
 
@@ -55,10 +57,12 @@ def test_json_dump_reads_absent_fields_as_null_and_keeps_text(spark, scratch):
     assert got["a2"]["body"] is None and got["a2"]["score"] is None and got["a2"]["author_cakeday"] is None
 
 
-def test_stage_parquet_replaces_its_own_copy(spark, scratch):
+def test_stage_parquet_replaces_only_when_asked(spark, scratch):
     path = os.path.join(scratch, "stage")
     staging.stage_parquet(spark.range(5), path)
-    again = staging.stage_parquet(spark.range(3), path)
+    with pytest.raises(Exception):
+        staging.stage_parquet(spark.range(3), path)
+    again = staging.stage_parquet(spark.range(3), path, mode="overwrite")
     assert again.count() == 3
 
 
