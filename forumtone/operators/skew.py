@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 # session setting ``forumtone.skew.rowsPerTask`` overrides the default.
 DEFAULT_ROWS_PER_TASK = 2_000_000
 ROWS_PER_TASK_CONF = "forumtone.skew.rowsPerTask"
+# Hot keys are kept in a broadcast table; at most this many are salted.  Any
+# others join as cold keys, which is still exact, only less balanced.
+MAX_HOT_KEYS = 10_000
 
 
 def hot_key_threshold(df: DataFrame) -> int:
     """The hot-key threshold for joins over ``df``: the session setting, else the default."""
     return int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
-# Hot keys are kept in a broadcast table; at most this many are salted.  Any
-# others join as cold keys, which is still exact, only less balanced.
-MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
@@ -59,11 +59,10 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join ``large.large_key = small.small_key`` with hot keys spread out.
 
-    ``small`` must be unique on ``small_key`` only in the sense that a plain
-    join would be correct; each small row is copied once per salt of its key,
-    and each large row meets exactly one copy, so no row is added or lost.
-    ``how`` is ``inner`` or ``left`` (large side preserved).  The result keeps
-    both sides' columns (the small key included).
+    Each ``small`` row is copied once per salt of its key and each ``large``
+    row meets exactly one copy, so the result equals the plain join row for
+    row.  ``how`` is ``inner`` or ``left`` (large side preserved).  The
+    result keeps both sides' columns (the small key included).
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
