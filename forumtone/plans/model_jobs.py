@@ -91,10 +91,16 @@ def vectorize(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("Input_id", "retrieved_on", "active_terms", "n_active")
 
 
-def _auc_on(model: PipelineModel, rows: DataFrame, target: str) -> float | None:
-    scored = M.score_probabilities(M.features_only(model), rows)
-    column = "pos_probability" if target == "positive" else "neg_probability"
-    return M.roc_auc(scored, column, target)
+def _aucs_on(model: PipelineModel, rows: DataFrame) -> dict[str, float | None]:
+    """Both classifiers' ROC AUC on ``rows``, scoring the rows once."""
+    scored = M.score_probabilities(M.features_only(model), rows).persist()
+    try:
+        return {
+            "positive": M.roc_auc(scored, "pos_probability", "positive"),
+            "negative": M.roc_auc(scored, "neg_probability", "negative"),
+        }
+    finally:
+        scored.unpersist()
 
 
 def train_classifiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,9 +110,10 @@ def train_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     counts = data.train.agg(
         F.count(F.lit(1)).alias("n"), F.sum("positive").alias("p"), F.sum("negative").alias("q")
     ).first()
+    aucs = _aucs_on(trained.pipeline, data.test)
     out = []
     for target, ones in (("positive", counts["p"]), ("negative", counts["q"])):
-        out.append((target, counts["n"], trained.vocab_size, int(ones), _auc_on(trained.pipeline, data.test, target)))
+        out.append((target, counts["n"], trained.vocab_size, int(ones), aucs[target]))
     return spark.createDataFrame(out, "classifier string, n_train bigint, n_terms bigint, n_ones bigint, test_auc double")
 
 
@@ -141,11 +148,12 @@ def train_and_save(spark: SparkSession, data: TrainingData) -> tuple[str, list[t
     M.save_model(trained.pipeline, path, overwrite=True)
     sizes = data.rows.groupBy("side").count().collect()
     n = {r["side"]: r["count"] for r in sizes}
+    aucs = _aucs_on(trained.pipeline, data.test)
     summary = []
     for target, cv in trained.cross_validations.items():
         summary.append((
             target, cv.best_reg, n.get("train", 0), n.get("test", 0), trained.vocab_size,
-            cv.mean_auc[cv.grid.index(cv.best_reg)], _auc_on(trained.pipeline, data.test, target),
+            cv.mean_auc[cv.grid.index(cv.best_reg)], aucs[target],
         ))
     return path, summary, trained.pipeline
 
@@ -209,9 +217,10 @@ def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     model = M.load_model(saved_model_path(spark, folder))
     test = training_data(spark, folder).test
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.sum("positive").alias("p"), F.sum("negative").alias("q")).first()
+    aucs = _aucs_on(model, test)
     rows = []
     for target, ones in (("positive", counts["p"]), ("negative", counts["q"])):
-        rows.append((target, counts["n"], int(ones or 0), _auc_on(model, test, target)))
+        rows.append((target, counts["n"], int(ones or 0), aucs[target]))
     return spark.createDataFrame(rows, "classifier string, n_test bigint, n_ones bigint, auc double")
 
 
