@@ -171,3 +171,22 @@ def test_hot_key_threshold_comes_from_the_session(spark):
         assert "> 10)" in plan
     finally:
         spark.conf.unset("forumtone.skew.rowsPerTask")
+
+
+def test_bucketed_staging_needs_no_exchange_for_id_keyed_steps(spark, scratch):
+    from forumtone.plans.training import labelled_text
+    from forumtone.sources.staging import save_bucketed_table
+
+    comments = _comments(spark, [(f"c{i % 30}", "t3_s", i, f"b{i}", i, i) for i in range(120)])
+    labels = spark.createDataFrame([(f"c{i}", "0", "1", "-1") for i in range(10)], "Input_id string, labeldem string, labelgop string, labeldjt string")
+    c = save_bucketed_table(comments, "bucketed_comments_test", f"{scratch}/c", "id", 4)
+    lab = save_bucketed_table(labels, "bucketed_labels_test", f"{scratch}/l", "Input_id", 4)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (latest_versions(c), labelled_text(lab, c)):
+            assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+        assert latest_versions(c).count() == 30
+        assert labelled_text(lab, c).count() == 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
