@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.operators import filters
+from forumtone.operators.joins import broadcast_if_small
 from forumtone.operators.filters import story_key
 from forumtone.plans.scoring import score_comments
 from forumtone.streaming.ingest import read_dump_stream, read_sink, run_to_end
@@ -22,10 +23,14 @@ def scored_stream(comments: DataFrame, submissions: DataFrame, model: PipelineMo
 
     A stream-static inner join: comments whose story is absent vanish, as in
     the batch job.  Each record is scored on its own, so the stream needs no
-    state beyond the source offsets.
+    state beyond the source offsets.  A story table too large to broadcast
+    is joined by a shuffle in every micro-batch.
     """
     keyed = story_key(comments.select("id", "link_id", "created_utc", "body"))
     stories = submissions.select(F.col("id").alias("__sid"), "title", F.col("author_flair_text").alias("state"))
+    # Streaming queries do not re-plan adaptively, so the broadcast decision
+    # for the static side is made here, after a bounded size check.
+    stories = broadcast_if_small(stories)
     joined = keyed.join(stories, keyed["story_id"] == stories["__sid"], "inner")
     rows = joined.select(
         "id",
