@@ -104,7 +104,8 @@ def fit_vocabulary(
     qualify, the cut-off count is found from a histogram of counts (its
     length is at most sqrt(2 * occurrences)), so no global sort of the
     vocabulary is needed; terms tied at the cut-off are taken in term order.
-    Raises ``ValueError`` when no term qualifies.
+    Raises ``ValueError`` when no term qualifies.  The result is persisted;
+    callers may ``unpersist`` it once the model is built.
     """
     docs, totals = term_statistics(rows, col)
     qualified = docs.where(F.col("doc_freq") >= min_df).join(totals, "term")
@@ -122,7 +123,10 @@ def fit_vocabulary(
     above = qualified.where(F.col("total_count") > cut)
     n_above = above.count()
     at_cut = qualified.where(F.col("total_count") == cut).orderBy("term").limit(size - n_above)
-    return above.unionByName(at_cut)
+    chosen = above.unionByName(at_cut).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen.count()
+    qualified.unpersist()
+    return chosen
 
 
 def vocabulary_model(vocab: DataFrame, input_col: str = TERMS_COL, output_col: str = FEATURES_COL) -> CountVectorizerModel:
