@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # A key is hot when it holds more rows than one task should take on.  The
 # session setting ``forumtone.skew.rowsPerTask`` overrides the default.
@@ -68,7 +69,16 @@ def salted_join(
         raise ValueError("salted_join supports inner and left joins")
     if hot is None:
         threshold = rows_per_task if rows_per_task is not None else hot_key_threshold(large)
-        hot = hot_keys(large, large_key, threshold)
+        # At most MAX_HOT_KEYS small rows; computing them once here lets both
+        # sides share one table, and with no hot key the join stays plain.
+        found = hot_keys(large, large_key, threshold).collect()
+        if not found:
+            return large.join(small, large[large_key] == small[small_key], how)
+        schema = StructType([
+            StructField("__hot_key", large.schema[large_key].dataType, True),
+            StructField("__salts", IntegerType(), True),
+        ])
+        hot = large.sparkSession.createDataFrame([tuple(r) for r in found], schema)
     hot_b = F.broadcast(hot)
     tagged = large.join(hot_b, F.col(large_key) == F.col("__hot_key"), "left")
     # Spread a hot key's rows by a hash of the whole row, so copies of one row

@@ -163,12 +163,14 @@ def test_hot_key_threshold_comes_from_the_session(spark):
     rows = [(f"c{i}", "t3_hot", i, "b", i, i) for i in range(40)]
     comments = _comments(spark, rows)
     subs = spark.createDataFrame([("hot", "H", "Ohio", 1)], "id string, title string, author_flair_text string, score long")
+    plain = joins.join_comment_stories(comments, subs)
+    assert "__salt" not in plain._jdf.queryExecution().optimizedPlan().toString()
     spark.conf.set("forumtone.skew.rowsPerTask", "10")
     try:
         got = joins.join_comment_stories(comments, subs)
-        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        assert "__salt" in got._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
         assert got.count() == 40
-        assert "> 10)" in plan
     finally:
         spark.conf.unset("forumtone.skew.rowsPerTask")
 
