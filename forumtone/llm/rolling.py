@@ -13,7 +13,6 @@ import pyarrow as pa
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
-_WORD_BASE = U64(0xD6E8FEB86659FD93 | 1)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -61,9 +60,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def _prefix(raw: np.ndarray) -> np.ndarray:
-    table = mix(np.arange(1, 257, dtype=U64))
     out = np.zeros(len(raw) + 1, U64)
-    np.cumsum(table[raw] * _power_table(len(raw), _BASE)[: len(raw)], out=out[1:])
+    np.cumsum(byte_values(raw) * _power_table(len(raw), _BASE)[: len(raw)], out=out[1:])
     return out
 
 
@@ -73,13 +71,19 @@ def range_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((prefix[ends] - prefix[starts]) * _power_table(len(raw), _INVERSE)[starts])
 
 
-def byte_windows(raw: np.ndarray, width: int) -> np.ndarray:
-    """The hash of the `width` bytes from each position; empty if there are fewer."""
-    if len(raw) < width:
+def byte_values(raw: np.ndarray) -> np.ndarray:
+    """A 64-bit value for each byte, to be hashed in windows."""
+    return mix(np.arange(1, 257, dtype=U64))[raw]
+
+
+def windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The Rabin-Karp hash of the `width` values from each position on; empty if there are fewer."""
+    n = len(values) - width + 1
+    if n <= 0:
         return np.zeros(0, U64)
-    prefix = _prefix(raw)
-    n = len(raw) - width + 1
-    return mix((prefix[width:] - prefix[:n]) * _power_table(len(raw), _INVERSE)[:n])
+    prefix = np.zeros(len(values) + 1, U64)
+    np.cumsum(values * _power_table(len(values), _BASE)[: len(values)], out=prefix[1:])
+    return mix((prefix[width:] - prefix[:n]) * _power_table(len(values), _INVERSE)[:n])
 
 
 def words(raw: np.ndarray, offsets: np.ndarray, lower: bool = False):
@@ -106,18 +110,6 @@ def words(raw: np.ndarray, offsets: np.ndarray, lower: bool = False):
     return starts, ends, range_hashes(raw, starts, ends), np.searchsorted(starts, offsets)
 
 
-def word_windows(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The hash of the `width` words from each word on; empty if there are fewer."""
-    n = len(hashes) - width + 1
-    if n <= 0:
-        return np.zeros(0, U64)
-    out = np.zeros(n, U64)
-    for i in range(width):
-        out *= _WORD_BASE
-        out += hashes[i : i + n]
-    return mix(out)
-
-
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each `width` neighbouring values."""
     n = len(values) - width + 1
@@ -132,14 +124,6 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(tail[:n], head[width - 1 : width - 1 + n])
 
 
-def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end positions of the runs of equal neighbours."""
-    if not len(values):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
-    return np.concatenate([[0], cuts]), np.concatenate([cuts, [len(values)]])
-
-
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join overlapping and touching spans into maximal ones, in order."""
     if not len(starts):
