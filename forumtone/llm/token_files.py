@@ -9,6 +9,7 @@ rules with their expansion lengths, and the remaining symbols.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import zlib
@@ -30,8 +31,8 @@ BLOCK_SCHEMA = (
 )
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 700_000
-#: A word that splits plainly: letters, then marks.
-PLAIN = re.compile(rb"([A-Za-z]*(?:\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][A-Za-z]*)*)([!-&(-/:-@\[-`{-~]*)")
+#: A word in lower case: its letters, marks after them, and anything else; only words without the last split plainly.
+SPLIT = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)([^ ]*) ")
 
 
 class _Numbers(dict):
@@ -60,28 +61,28 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.words, self.parts = _Numbers(), _Numbers()
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        # Many words share their letters, so ids are kept by part; a word is the numbers of two parts.
+        self.words, self.parts = _Numbers(), _Numbers({"": 0})
+        self.word_parts = np.zeros((0, 2), np.int32)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        """Look up the ids of new words, by way of their letters and marks, which many words share."""
-        parts, known = self.parts, len(self.parts)
-        split = []
-        for word in words:
-            m = PLAIN.fullmatch(word)
-            split.append([parts[p] for p in (m[1].decode().lower(), m[2].decode()) if p] if m else [parts[word.decode()]])
-        new = list(parts)[known:] if known else list(parts)
-        found = []
+        """Note the parts of new words, and have the tokenizer encode the parts that are new."""
+        plain, known = [w.decode() for w in words], len(self.parts)
+        split = SPLIT.findall(" ".join(plain).lower() + " ")
+        part = self.parts.__getitem__
+        first = [part(word if rest else letters) for word, (letters, _, rest) in zip(plain, split, strict=True)]
+        second = [part("" if rest else marks) for _, marks, rest in split]
+        self.word_parts = np.concatenate([self.word_parts, np.array([first, second], np.int32).T])
+        new = list(itertools.islice(self.parts, known, None))
+        ids, sizes = [self.ids], []
         for at in range(0, len(new), 1000):
-            lists = [[] for _ in new[at : at + 1000]]
-            e = self.tokenizer.encode(new[at : at + 1000], is_pretokenized=True, add_special_tokens=False)
-            for word, token in zip(e.word_ids, e.ids, strict=True):
-                lists[word].append(token)
-            found += lists
-        self.part_ids = (self.part_ids if known else []) + found
-        ids = [[t for p in s for t in self.part_ids[p]] for s in split]
-        self.ids = np.concatenate([self.ids, np.array([t for x in ids for t in x], np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
+            some = new[at : at + 1000]
+            e = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(e.ids, np.uint32))
+            sizes.append(np.bincount(np.array(e.word_ids, np.int64), minlength=len(some)))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))]) if sizes else self.ends
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, `end` after each, and how many each has."""
@@ -91,13 +92,14 @@ class WordEncoder:
         whole = {i: [] for i, t in enumerate(texts) if self.special and self.special.search(t)}
         split = [[] if i in whole else t.split() for i, t in enumerate(texts)]
         counts = np.array([len(x) for x in split], np.int64)
-        numbers = np.fromiter((number(w) for x in split for w in x), np.int64, int(counts.sum()))
+        numbers = np.fromiter(map(number, itertools.chain.from_iterable(split)), np.int64, int(counts.sum()))
         if len(self.words) > known:
-            self._learn(list(self.words)[known:])
-        start, size = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+            self._learn(list(itertools.islice(self.words, known, None)))
+        part = self.word_parts[numbers].ravel()
+        start, size = self.ends[part], self.ends[part + 1] - self.ends[part]
         at = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(start - at[:-1], size) + np.arange(at[-1])]
-        cuts = at[np.cumsum(counts)]
+        cuts = at[2 * np.cumsum(counts)]
         ids, sizes = np.insert(ids, cuts, end), np.diff(cuts, prepend=0) + 1
         if whole:
             pieces = np.split(ids, np.cumsum(sizes)[:-1])
