@@ -35,12 +35,9 @@ MARK_CLASS = "[.,!?;:]"
 # Tokens, tried in order at each position: a run of 3+ non-space characters
 # that starts and ends with a word character; a run of word characters and
 # apostrophes; one sentence mark.
-TOKEN_PATTERN = f"{WORD}{NON_SPACE}+{WORD}|(?:{WORD}|')+|{MARK_CLASS}"
+TOKEN_PATTERN = f"{WORD}{NON_SPACE}+{WORD}|{WORD[:-1]}']+|{MARK_CLASS}"
 URL_PATTERN = f"http{NON_SPACE}+"
 
-# Upper bound on a contraction dictionary that is inlined as a literal map.
-MAX_DICTIONARY_ENTRIES = 20_000
-
 
 def sql_str(value: str) -> str:
     """Quote ``value`` as a Spark SQL string literal."""
@@ -112,11 +109,6 @@ def contraction_map_sql(spellings: Iterable[str]) -> MapLiteral:
             mapping[key] = spelling
     if not mapping:
         return MapLiteral("map()")
-    if len(mapping) > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(
-            f"contraction dictionary has {len(mapping)} keys; at most "
-            f"{MAX_DICTIONARY_ENTRIES} can be inlined"
-        )
     pairs = ", ".join(f"{sql_str(k)}, {sql_str(v)}" for k, v in sorted(mapping.items()))
     literal = MapLiteral(f"map({pairs})")
     sizes = [len(k.encode("utf-8")) for k in mapping]
@@ -127,15 +119,13 @@ def contraction_map_sql(spellings: Iterable[str]) -> MapLiteral:
 def contraction_map_from_table(spellings: DataFrame, column: str = "spelling") -> MapLiteral:
     """Read a dictionary table of correct spellings into a literal map.
 
-    The table is a small, fixed dimension; at most
-    ``MAX_DICTIONARY_ENTRIES + 1`` rows are fetched, so an oversized table
-    fails loudly instead of flooding the driver.
+    The table lists the contractions of a language, whatever the size of the
+    corpus; all of it goes into the plan.
     """
     rows = (
         spellings.select(F.col(column).alias("s"))
         .where(F.col("s").isNotNull())
         .distinct()
-        .limit(MAX_DICTIONARY_ENTRIES + 1)
         .collect()
     )
     return contraction_map_sql(r["s"] for r in rows)
@@ -267,11 +257,6 @@ def forms_struct_sql(text: str, mapping: str) -> str:
     return f"IF({text} IS NULL, NULL, transform(array({lt}), fs_lt -> {bound})[0])"
 
 
-def forms_terms_sql(forms: str) -> str:
-    """Feature terms from a struct of the four forms."""
-    return f"concat({forms}.unigrams, {forms}.bigrams, {forms}.trigrams)"
-
-
 # ---------------------------------------------------------------- DataFrame steps
 
 

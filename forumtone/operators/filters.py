@@ -63,8 +63,3 @@ def exclude_dates(df: DataFrame, dates: list[str] | tuple[str, ...] = ("2018-12-
     if not dates:
         return df
     return df.where(~F.col(col).isin([F.lit(d).cast("date") for d in dates]))
-
-
-def project_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Select and rename: ``{new_name: existing_name}``, in the given order."""
-    return df.select(*[F.col(old).alias(new) for new, old in columns.items()])

@@ -6,23 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumtone.operators.filters import story_key
-from forumtone.operators.skew import salted_join
-
-# Dimension tables (region names, map outlines) up to this many rows are
-# broadcast; larger ones take a shuffle join.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for a small
-    table and bounded for a large one; above the bound the plain DataFrame is
-    returned and Spark (with adaptive execution) picks the join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def attach_labels(labels: DataFrame, comments: DataFrame, key: str = "Input_id", body: str = "body") -> DataFrame:
     """Inner join of label rows to the text of the comments they label.
@@ -44,15 +27,13 @@ def join_comment_stories(
     submissions: DataFrame,
     flair_col: str = "author_flair_text",
     carry: tuple[str, ...] = (),
-    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Attach each comment to its story: title, and the story author's flair as ``state``.
 
     The story id is ``link_id`` without ``t3_``; comments whose story is
-    absent vanish.  Submission ids are unique, so no rows are added.  Hot
-    stories (a long discussion thread) are salted so no task takes all of
-    their comments; the threshold is ``rows_per_task``, else the session
-    setting ``forumtone.skew.rowsPerTask``.  Output: id, comment_timestamp, comment_body, title,
+    absent vanish.  Submission ids are unique, so no rows are added.  A hot
+    story (a long discussion thread) is split over several tasks by Spark's
+    adaptive skew join.  Output: id, comment_timestamp, comment_body, title,
     state, then any ``carry`` columns (``story_id``, ``comment_score``,
     ``submission_score`` and comment columns such as ``retrieved_on``).
     """
@@ -65,7 +46,7 @@ def join_comment_stories(
         F.col(flair_col).alias("state"),
         F.col("score").alias("submission_score"),
     )
-    joined = salted_join(keyed, stories, "story_id", "__sid", "inner", rows_per_task=rows_per_task)
+    joined = keyed.join(stories, keyed["story_id"] == stories["__sid"])
     extra = {
         "story_id": F.col("story_id"),
         "comment_score": F.col("score"),
@@ -87,10 +68,9 @@ def keep_known_regions(df: DataFrame, regions: DataFrame, state_col: str = "stat
     """Keep rows whose state equals an accepted region name exactly.
 
     A left-semi join, so each kept row appears once and repeated rows stay
-    repeated.  The region list is a small dimension and is broadcast after a
-    size check, so the large side is never shuffled.
+    repeated.  Spark broadcasts the region list as long as it is small.
     """
-    names = broadcast_if_small(regions.select(F.col(name_col).alias("__region")).where(F.col("__region").isNotNull()))
+    names = regions.select(F.col(name_col).alias("__region")).where(F.col("__region").isNotNull())
     return df.join(names, F.col(state_col) == F.col("__region"), "left_semi")
 
 
@@ -103,15 +83,14 @@ def cover_regions(
     """Lay per-state shares onto every outline point; points without data get NULLs.
 
     A report row matches a region when its state, lower-cased, equals the
-    region name.  The per-state report is small (one row per state) and is
-    broadcast after a size check; the outline table is never shuffled.
+    region name.  The report has one row per state.
     """
     shares = report.select(
         F.lower(F.col(state_col)).alias("__region"),
         F.col("Positive"),
         F.col("Negative"),
     )
-    joined = outlines.join(broadcast_if_small(shares), F.col(region_col) == F.col("__region"), "left")
+    joined = outlines.join(shares, F.col(region_col) == F.col("__region"), "left")
     return joined.select(
         F.col(region_col),
         "piece",

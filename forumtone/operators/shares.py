@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumtone.functions.time import epoch_day
-from forumtone.operators.joins import broadcast_if_small, keep_known_regions
+from forumtone.operators.joins import keep_known_regions
 
 
 def share(flag: str) -> Column:
@@ -65,7 +65,7 @@ def net_sentiment(report: DataFrame, regions: DataFrame, name_col: str = "value"
     Regions without a report row keep NULL shares and a NULL difference.
     """
     names = regions.select(F.col(name_col).alias("state"))
-    joined = names.join(broadcast_if_small(report), "state", "left")
+    joined = names.join(report, "state", "left")
     return joined.select("state", "Positive", "Negative", (F.col("Positive") - F.col("Negative")).alias("Difference"))
 
 

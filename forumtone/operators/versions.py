@@ -7,10 +7,15 @@ score or body), and a dump can repeat a record exactly.  Rows equal in
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from forumtone.sources.staging import list_files, write_small_file
 
 VERSION_KEY = ("id", "retrieved_on")
 
@@ -39,40 +44,52 @@ def latest_versions(df: DataFrame, key: str = "id", order: str = "retrieved_on")
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
-def _current_snapshot(spark, table_dir: str) -> str | None:
-    from forumtone.sources.staging import list_folders, path_exists
+def read_state(spark, table_dir: str) -> dict:
+    """What the last merge into ``table_dir`` recorded; an empty table has no parts."""
+    done = list_files(spark, f"{table_dir}/states")
+    done = [name for name in done if name.endswith(".json")]
+    return json.loads(spark.read.text(f"{table_dir}/states/{max(done)}", wholetext=True).first()[0]) if done else {"merges": 0, "parts": {}}
+
 
-    done = [
-        name for name in list_folders(spark, f"{table_dir}/snapshots")
-        if path_exists(spark, f"{table_dir}/snapshots/{name}/_SUCCESS")
-    ]
-    return f"{table_dir}/snapshots/{max(done)}" if done else None
+def read_parts(spark, table_dir: str, state: dict, parts=None) -> DataFrame | None:
+    """The rows of a merged table, or of some of its parts; None if it has none."""
+    folders = [f"{table_dir}/{folder}" for part, folder in state["parts"].items() if parts is None or part in parts]
+    return spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders) if folders else None
 
 
 def read_latest_table(spark, table_dir: str) -> DataFrame | None:
     """The current contents of a table kept by ``merge_latest``, or None if empty."""
-    snap = _current_snapshot(spark, table_dir)
-    return spark.read.parquet(snap) if snap else None
+    return read_parts(spark, table_dir, read_state(spark, table_dir))
 
 
-def merge_latest(spark, table_dir: str, batch: DataFrame, key: str = "id", order: str = "retrieved_on") -> DataFrame:
+def merge_latest(
+    spark, table_dir: str, batch: DataFrame, key: str = "id", order: str = "retrieved_on", buckets: int = 64, record: dict | None = None
+) -> DataFrame:
     """Merge ``batch`` into a persistent table that keeps each key's latest version.
 
-    The table is a series of Parquet snapshots under ``table_dir/snapshots``;
-    a merge reads the current one, keeps the greatest ``order`` per key over
-    it and the batch, and commits a new snapshot with a higher sequence
-    number.  A snapshot counts only once Spark has committed it (its
-    ``_SUCCESS`` marker exists), so a merge stopped half-way leaves the table
-    as it was.  Because "latest version wins" is associative and idempotent,
-    the result does not depend on how records are cut into batches, in what
-    order batches come, or how often one is merged again.  Snapshots are
-    never overwritten; older ones stay until the owner removes them.
+    The table is dealt into ``buckets`` parts by a hash of the key (a number
+    that the first merge settles).  A merge rewrites only the parts whose keys
+    are in the batch, into a new folder, and then records in one small file
+    where each part now lies, with anything in ``record``.  Until that file is
+    there, readers see the table as it was, so a merge stopped half-way changes
+    nothing.  "Latest version wins" gives the same table however records are
+    cut into batches, in whatever order these come, and if one comes again.
+    Replaced files stay until the owner removes them.
     """
-    import uuid
-
-    snap = _current_snapshot(spark, table_dir)
-    merged = batch if snap is None else spark.read.parquet(snap).unionByName(batch.select(*spark.read.parquet(snap).columns))
-    seq = 0 if snap is None else int(snap.rsplit("/", 1)[1].split("-", 1)[0]) + 1
-    target = f"{table_dir}/snapshots/{seq:010d}-{uuid.uuid4().hex}"
-    latest_versions(merged, key, order).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    state = read_state(spark, table_dir)
+    buckets = state.get("buckets", buckets)
+    part = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    touched = {str(row[0]) for row in batch.select(part).distinct().collect()}
+    before = read_parts(spark, table_dir, state, touched)
+    rows = batch if before is None else before.unionByName(batch.select(*before.columns))
+    folder = f"data/{uuid.uuid4().hex}"
+    if touched:
+        rows = rows.withColumn("part", part).repartition("part")
+        latest = Window.partitionBy("part", key).orderBy(F.col(order).desc_nulls_last())
+        rows = rows.withColumn("rank", F.row_number().over(latest)).where("rank = 1").drop("rank")
+        rows.write.partitionBy("part").parquet(f"{table_dir}/{folder}")
+    state = state | {"buckets": buckets, "schema": json.loads(batch.schema.json()) if before is None and not state["parts"] else state["schema"]}
+    state |= {"merges": state["merges"] + 1, "parts": state["parts"] | {p: f"{folder}/part={p}" for p in sorted(touched)}} | (record or {})
+    write_small_file(spark, f"{table_dir}/states/{state['merges']:010d}.json", json.dumps(state))
+    out = read_parts(spark, table_dir, state)
+    return batch.limit(0) if out is None else out

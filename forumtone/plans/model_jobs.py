@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from forumtone.functions import text as T
 from forumtone.operators import filters, joins
+from forumtone.operators.versions import latest_versions
 from forumtone.plans import corpus_jobs as C
 from forumtone.plans import training as M
 from forumtone.plans.scoring import score_comments as score_rows
 from forumtone.session import run_folder, spread_for_cpu_work
-from forumtone.sources.staging import save_table, stage_parquet
+from forumtone.sources.staging import save_table
 from forumtone.sources.tables import TableFolder
 
 
@@ -55,7 +56,8 @@ def training_rows_from(
         labelled = save_table(
             labelled, "labelled_comment_text", run_folder(spark, "labelled_comment_text"), mode="overwrite"
         )
-    rows = M.build_training_set(spread_for_cpu_work(labelled), mapping)
+        labelled = spread_for_cpu_work(labelled)
+    rows = M.build_training_set(labelled, mapping)
     if save:
         rows = save_table(rows, "training_rows", run_folder(spark, "training_rows"), mode="overwrite")
     return mapping, rows
@@ -133,19 +135,22 @@ def cross_validate(spark: SparkSession, folder: str, grid: tuple[float, ...] = (
 _TRAINED: dict[tuple[str, str], tuple[str, list[tuple], PipelineModel]] = {}
 
 
-def _train_and_save(spark: SparkSession, folder: str) -> tuple[str, list[tuple]]:
-    path, summary, pipeline = train_and_save(spark, training_data(spark, folder))
+def _train_and_save(spark: SparkSession, folder: str, model_path: str | None = None) -> tuple[str, list[tuple]]:
+    path, summary, pipeline = train_and_save(spark, training_data(spark, folder), model_path)
     _TRAINED[(spark.sparkContext.applicationId, folder)] = (path, summary, pipeline)
     return path, summary
 
 
-def train_and_save(spark: SparkSession, data: TrainingData) -> tuple[str, list[tuple], PipelineModel]:
-    """Cross-validate and refit both classifiers on the training side, save, and summarise."""
+def train_and_save(
+    spark: SparkSession, data: TrainingData, model_path: str | None = None
+) -> tuple[str, list[tuple], PipelineModel]:
+    """Cross-validate and refit both classifiers on the training side, save, and summarise.
+
+    The model goes to ``model_path``, in place of an earlier one, or to a new folder below the shared root.
+    """
     trained = M.train_sentiment_model(data.train, data.mapping, grid=(1.0,), n_folds=5)
-    path = run_folder(spark, "sentiment_model")
-    M.save_model(trained.pipeline, path)
-    # Saving again over the model this run just saved must succeed and change nothing.
-    M.save_model(trained.pipeline, path, overwrite=True)
+    path = model_path or run_folder(spark, "sentiment_model")
+    M.save_model(trained.pipeline, path, overwrite=model_path is not None)
     sizes = data.rows.groupBy("side").count().collect()
     n = {r["side"]: r["count"] for r in sizes}
     aucs = _aucs_on(trained.pipeline, data.test)
@@ -166,9 +171,13 @@ def saved_model_path(spark: SparkSession, folder: str) -> str:
     return _TRAINED[key][0]
 
 
-def train_sentiment_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Split, vocabulary, 5-fold cross-validation, refit and save; one row per classifier."""
-    _, summary = _train_and_save(spark, folder)
+def train_sentiment_models(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Split, vocabulary, 5-fold cross-validation, refit and save; one row per classifier.
+
+    Give ``model_path`` to use the model in a later session: ``score_comments``
+    and ``evaluate_holdout`` take the same path.
+    """
+    _, summary = _train_and_save(spark, folder, model_path)
     return spark.createDataFrame(
         summary,
         "classifier string, reg_param double, n_train bigint, n_test bigint, n_terms bigint, "
@@ -197,24 +206,70 @@ def persist_model(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("Input_id", "retrieved_on", "pos_probability", "neg_probability", diff.alias("max_abs_diff"))
 
 
-def score_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every scorable story-joined comment with the saved model.
+def score_comments(spark: SparkSession, folder: str, model_path: str | None = None, table: str = "scored_comments") -> DataFrame:
+    """Score every scorable story-joined comment with a saved model.
 
-    The scored rows are written to Parquet and saved as table
-    ``scored_comments`` for the reports.
+    The model is the one at ``model_path``, or else the one that this
+    application trained for ``folder``.  The scored rows are saved as ``table``
+    for the reports.
     """
     t = TableFolder(spark, folder)
-    stories = joins.join_comment_stories(t.comments, t.submissions)
-    rows = spread_for_cpu_work(filters.scorable(stories))
-    scored = score_rows(M.load_model(saved_model_path(spark, folder)), rows)
-    base = run_folder(spark, "scored_comments")
-    staged = stage_parquet(scored, f"{base}/parquet")
-    return save_table(staged, "scored_comments", f"{base}/table", mode="overwrite")
+    model = M.load_model(model_path or saved_model_path(spark, folder))
+    stories = joins.join_comment_stories(spread_for_cpu_work(t.comments), t.submissions)
+    scored = score_rows(model, filters.scorable(stories))
+    return save_table(scored, table, run_folder(spark, table), mode="overwrite")
+
+
+def score_comments_latest(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Score each comment's latest crawled version: the set that the reports count.
+
+    An older version never stands in for a latest one that may not be scored.
+    The vote scores of comment and story are carried along; the rows are saved
+    as table ``scored_latest_comments``.
+    """
+    t = TableFolder(spark, folder)
+    model = M.load_model(model_path or saved_model_path(spark, folder))
+    latest = latest_versions(t.comments.select("id", "link_id", "created_utc", "body", "retrieved_on", "score"))
+    carry = ("comment_score", "submission_score")
+    scored = score_rows(model, filters.scorable(joins.join_comment_stories(latest, t.submissions, carry=carry)), keep=carry)
+    scored = scored.select("id", "comment_timestamp", "state", *carry, "pos_probability", "neg_probability", "pos", "neg")
+    return save_table(scored, "scored_latest_comments", run_folder(spark, "scored_latest_comments"), mode="overwrite")
+
+
+def flag_thresholds(spark: SparkSession, folder: str, model_path: str | None = None, steps: int = 100) -> DataFrame:
+    """What each flag threshold from 0 to 1 would catch and miss on the held-out side, per classifier.
+
+    Rows are counted once per hundredth in which their probability lies; the
+    counts of all thresholds are running sums over those few groups.
+    """
+    model = M.load_model(model_path or saved_model_path(spark, folder))
+    scored = M.score_probabilities(M.features_only(model), training_data(spark, folder).test)
+    both = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("classifier"), F.col(name).alias("target"), F.col(f"{name[:3]}_probability").alias("p"))
+        for name in ("positive", "negative")
+    ]))
+    # The number of thresholds k / steps below the probability: exactly those flag the row.
+    thresholds = F.array(*[F.lit(k / steps) for k in range(steps + 1)])
+    below = F.size(F.filter(thresholds, lambda t: t < F.col("p")))
+    counts = scored.select(both.alias("row")).select("row.*").groupBy("classifier", below.alias("below")).agg(
+        F.sum("target").cast("long").alias("ones"), F.sum(1 - F.col("target")).cast("long").alias("zeros")
+    )
+    counts = counts.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(steps)))).withColumn("threshold", F.col("k") / steps)
+    flagged = F.col("below") > F.col("k")
+    out = counts.groupBy("classifier", "k", "threshold").agg(*[
+        F.sum(F.when(flagged == caught, F.col(kind)).otherwise(0)).alias(name)
+        for name, caught, kind in (("true_pos", True, "ones"), ("false_pos", True, "zeros"), ("false_neg", False, "ones"), ("true_neg", False, "zeros"))
+    ])
+    precision = F.try_divide("true_pos", F.col("true_pos") + F.col("false_pos"))
+    recall = F.try_divide("true_pos", F.col("true_pos") + F.col("false_neg"))
+    return out.select(
+        "classifier", "threshold", "true_pos", "false_pos", "false_neg", "true_neg", precision.alias("precision"), recall.alias("recall")
+    )
 
 
-def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def evaluate_holdout(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """AUC of each saved classifier on the held-out test side."""
-    model = M.load_model(saved_model_path(spark, folder))
+    model = M.load_model(model_path or saved_model_path(spark, folder))
     test = training_data(spark, folder).test
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.sum("positive").alias("p"), F.sum("negative").alias("q")).first()
     aucs = _aucs_on(model, test)

@@ -19,10 +19,13 @@ from forumtone.operators.versions import latest_versions
 from forumtone.plans import training as M
 from forumtone.plans.scoring import score_comments
 from forumtone.session import run_folder
+from forumtone.sources import dumps, label_csv
 from forumtone.sources.report_csv import read_report_csv, write_report_csv
 from forumtone.sources.staging import save_bucketed_table, stage_parquet
 from forumtone.sources.tables import REPORT_SCHEMAS, TableFolder
 
+#: Comment versions in a bucket of the staged copy, on average.
+ROWS_PER_BUCKET = 2_000_000
 REPORT_NAMES = ("overall", "by_day", "by_region", "by_comment_score", "by_story_score")
 
 
@@ -85,10 +88,32 @@ def scored_latest_comments(
     scored = score_comments(
         M.load_model(model_path), filters.scorable(stories), keep=("story_id", "comment_score", "submission_score")
     )
-    return stage_parquet(scored, f"{run_folder(spark, 'scored_latest')}/scored")
+    narrow = scored.select("id", "comment_timestamp", "state", "story_id", "comment_score", "submission_score", "pos", "neg")
+    return stage_parquet(narrow, f"{run_folder(spark, 'scored_latest')}/scored")
+
+
+def reports_from_dumps(
+    spark: SparkSession, comment_dump: str, story_dump: str, label_csv_path: str, spellings: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """The whole chain from the two JSON-lines dumps and the label CSV to the five reports, in long form."""
+    base = run_folder(spark, "ingested")
+    comments = dumps.ingest_comment_dump(spark, comment_dump, f"{base}/comments")
+    stories = dumps.ingest_submission_dump(spark, story_dump, f"{base}/submissions")
+    labels = label_csv.ingest_label_csv(spark, label_csv_path, f"{base}/labels")
+    # As in the label table, labels are text from here on.
+    labels = labels.select("Input_id", *[F.col(c).cast("string").alias(c) for c in label_csv.LABEL_COLUMNS])
+    return reports_from_tables(spark, comments, stories, labels, spellings, regions)
 
 
 def sentiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain from a folder of tables to the five reports, in long form."""
+    t = TableFolder(spark, folder)
+    return reports_from_tables(spark, t.comments, t.submissions, t.stance_labels, t.contraction_spellings, t.state_names)
+
+
+def reports_from_tables(
+    spark: SparkSession, comments: DataFrame, stories: DataFrame, labels: DataFrame, spellings: DataFrame, regions: DataFrame
+) -> DataFrame:
     """Stage, train, score and report in one run; returns the five reports in long form.
 
     Comments and labels are staged once as tables bucketed by comment id, so
@@ -98,19 +123,18 @@ def sentiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     from forumtone.plans import model_jobs
 
-    t = TableFolder(spark, folder)
     base = run_folder(spark, "report_job")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(spark.sparkContext.defaultParallelism, -(-comments.count() // ROWS_PER_BUCKET))
     comments = save_bucketed_table(
-        t.comments.select("id", "link_id", "created_utc", "body", "retrieved_on", "score"),
+        comments.select("id", "link_id", "created_utc", "body", "retrieved_on", "score"),
         "staged_comment_versions", f"{base}/comments", "id", buckets, mode="overwrite",
     )
     labels = save_bucketed_table(
-        t.stance_labels, "staged_stance_labels", f"{base}/labels", "Input_id", buckets, mode="overwrite"
+        labels, "staged_stance_labels", f"{base}/labels", "Input_id", buckets, mode="overwrite"
     )
-    mapping, rows = model_jobs.training_rows_from(spark, labels, comments, t.contraction_spellings)
+    mapping, rows = model_jobs.training_rows_from(spark, labels, comments, spellings)
     data = model_jobs.TrainingData(mapping, M.split_train_test(rows))
     model_path, _, _ = model_jobs.train_and_save(spark, data)
-    scored = scored_latest_comments(spark, comments, t.submissions, model_path)
-    reports = write_reports(scored, t.state_names, f"{base}/reports")
+    scored = scored_latest_comments(spark, comments, stories, model_path)
+    reports = write_reports(scored, regions, f"{base}/reports")
     return long_form(reports)

@@ -116,16 +116,9 @@ def comment_facts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.comment_facts(TableFolder(spark, folder).comments)
 
 
-def upsert_comment_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the comment dump into a fresh persistent latest-version table.
-
-    The batch is merged twice; the second merge must change nothing, which
-    is what makes a re-run after a stop safe.
-    """
-    table_dir = run_folder(spark, "comment_versions")
-    comments = TableFolder(spark, folder).comments
-    merge_latest(spark, table_dir, comments)
-    return merge_latest(spark, table_dir, comments)
+def upsert_comment_versions(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the comment dump into the latest-version table in ``table_dir`` (by default a new one)."""
+    return merge_latest(spark, table_dir or run_folder(spark, "comment_versions"), TableFolder(spark, folder).comments)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -57,22 +57,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/forumtone/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+def spread_for_cpu_work(scan):
+    """Spread a bare table scan over the default parallelism before heavy work on each row.
 
-
-def spread_for_cpu_work(df):
-    """Spread ``df`` over at least the default parallelism before heavy per-row work.
-
-    A large input arrives in many splits and is returned unchanged, with no
-    shuffle.  A small input stored as a single unsplittable file would
-    otherwise run a whole text-cleaning or scoring stage in one task; it is
-    spread round-robin instead.  The check reads only the planned partition
-    count.
+    A small table stored as one unsplittable file would otherwise run a whole
+    text-cleaning or scoring stage in one task.  A larger one arrives in enough
+    splits and is returned as it is.  Pass only a scan: the number of its
+    splits is known without running anything.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= target else scan.repartition(target)

@@ -8,23 +8,47 @@ file still spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import warnings
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forumtone.sources.staging import stage_parquet
 from forumtone.sources.tables import COMMENT_SCHEMA, SUBMISSION_SCHEMA
 
 
-def read_json_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON lines at ``path`` (any codec Hadoop knows by extension)."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+BROKEN = "broken_record"
+
+
+def read_json_dump(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read JSON lines at ``path`` (any codec Hadoop knows by extension).
+
+    With a schema, a line that is no JSON object becomes a row whose fields are
+    NULL and whose text is in the column ``broken_record``, which is NULL
+    elsewhere.  Without one, Spark first reads the dump once to find its fields.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BROKEN)
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(BROKEN, StringType())]))
+    return reader.json(path)
+
+
+def _ingest(spark: SparkSession, dump_path: str, schema: StructType, staged_path: str, mode: str) -> DataFrame:
+    """Stage the records of a dump; broken lines are counted, reported and left out."""
+    seen = Observation("dump")
+    records = read_json_dump(spark, dump_path, schema).observe(seen, F.count(BROKEN).alias("broken"))
+    staged = stage_parquet(records.where(F.col(BROKEN).isNull()).drop(BROKEN), staged_path, mode)
+    if seen.get.get("broken"):
+        warnings.warn(f"{seen.get['broken']} lines of {dump_path} are no JSON records and were left out", stacklevel=3)
+    return staged
 
 
 def ingest_comment_dump(spark: SparkSession, dump_path: str, staged_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the comment dump with its 23-field schema and stage it as Parquet."""
-    return stage_parquet(read_json_dump(spark, dump_path, COMMENT_SCHEMA), staged_path, mode)
+    return _ingest(spark, dump_path, COMMENT_SCHEMA, staged_path, mode)
 
 
 def ingest_submission_dump(spark: SparkSession, dump_path: str, staged_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the story dump with its 16-field schema and stage it as Parquet."""
-    return stage_parquet(read_json_dump(spark, dump_path, SUBMISSION_SCHEMA), staged_path, mode)
+    return _ingest(spark, dump_path, SUBMISSION_SCHEMA, staged_path, mode)

@@ -1,7 +1,7 @@
 """The hand-labelled stance CSV.
 
 Columns are found by header name.  A row is malformed when a label cell is
-neither empty nor an integer literal (optional leading minus, then digits), or
+neither empty nor a 32-bit integer literal (optional leading minus, then digits), or
 when the line does not have the header's number of fields; malformed rows are
 dropped.
 
@@ -17,18 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.sources.staging import stage_parquet
-from forumtone.sources.tables import LABEL_TEXT_SCHEMA
 
 LABEL_COLUMNS = ("labeldem", "labelgop", "labeldjt")
 INTEGER_LITERAL = r"^-?[0-9]+$"
 
 
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read and validate label rows; labels become integers, empty cells NULL."""
+    """Read and validate label rows; labels become integers, empty cells NULL.
+
+    Columns may stand in any order, next to others.  All files at ``path``
+    need the same header.
+    """
     raw = (
-        spark.read.schema(LABEL_TEXT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
+        spark.read.option("header", True)
         .option("mode", "DROPMALFORMED")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -36,14 +37,11 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     ok = F.lit(True)
     for c in LABEL_COLUMNS:
-        ok = ok & (F.col(c).isNull() | F.col(c).rlike(INTEGER_LITERAL))
-    valid = raw.where(ok)
-    return valid.select(
-        "Input_id",
-        *[F.col(c).cast("int").alias(c) for c in LABEL_COLUMNS],
-    )
+        ok = ok & (F.col(c).isNull() | (F.col(c).rlike(INTEGER_LITERAL) & F.col(c).try_cast("int").isNotNull()))
+    return raw.where(ok).select("Input_id", *[F.col(c).try_cast("int").alias(c) for c in LABEL_COLUMNS], *[F.col(c) for c in raw.columns if c not in ("Input_id", *LABEL_COLUMNS)])
 
 
 def ingest_label_csv(spark: SparkSession, csv_path: str, staged_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the label CSV, drop malformed rows, and stage typed labels as Parquet."""
-    return stage_parquet(read_labels_csv(spark, csv_path), staged_path, mode)
+    staged = stage_parquet(read_labels_csv(spark, csv_path), staged_path, mode)
+    return staged.select("Input_id", *LABEL_COLUMNS)

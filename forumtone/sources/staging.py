@@ -8,6 +8,7 @@ filters.  Paths are given by the caller; callers keep them in a shared folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -49,18 +50,21 @@ def _fs(spark, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop can reach."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def write_small_file(spark, path: str, text: str) -> None:
+    """Create ``path`` with ``text`` in one step: readers see all of it or no file."""
+    fs, target = _fs(spark, path)
+    _, temporary = _fs(spark, f"{path}.part-{uuid.uuid4().hex}")
+    stream = fs.create(temporary, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(temporary, target):
+        raise FileExistsError(path)
 
 
-def list_folders(spark, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+def list_files(spark, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
 
 
 def save_bucketed_table(
@@ -68,12 +72,12 @@ def save_bucketed_table(
 ) -> DataFrame:
     """Store ``df`` as catalog table ``name`` at ``path``, hash-bucketed and sorted by ``key``.
 
-    One shuffle at write time; afterwards joins, windows and aggregations
+    One shuffle at write time, so that each bucket is one file; afterwards joins, windows and aggregations
     keyed by ``key`` (against another table bucketed the same way) read
     co-located buckets with no exchange.
     """
     (
-        df.write.mode(mode)
+        df.repartition(buckets, key).write.mode(mode)
         .format("parquet")
         .option("path", path)
         .bucketBy(buckets, key)

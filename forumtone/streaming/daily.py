@@ -1,19 +1,13 @@
 """Daily positive and negative shares kept current as comment records arrive.
 
 A re-crawled comment replaces its earlier version, so a daily count cannot
-just add each arriving record.  The stream therefore keeps, durably and
-exactly once, the narrow flagged form of every arriving version (comment id,
-crawl time, posting day, whether it passes the report filters, and its two
-flags) in a Parquet file sink; its checkpoint records which input files are
-done.  The current daily shares are read from that table: each comment's
-latest crawled version, then a per-day partial-then-final aggregate.  Late
-records count on their posting day with no lateness limit, an older version
-arriving after a newer one changes nothing, and a restart neither loses nor
-repeats a record.
-
-Everything runs as native Spark operators.  (Holding per-comment state in a
-Python state function was measured at about 2 ms per comment per core, far
-too slow for a full dump.)
+just add each arriving record.  The stream keeps the latest version of every
+comment in a merged table (id, crawl time, posting day, whether it passes the
+report filters, its two flags).  For each micro-batch it looks up the versions
+that are replaced, takes them out of their days' counts and adds the new ones.
+The counts, one line per calendar day, are recorded together with the merge
+and the number of the micro-batch, so a batch that is run again after a stop
+changes nothing.  Late records count on their posting day with no limit.
 """
 
 from __future__ import annotations
@@ -22,10 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.functions.time import epoch_day
-from forumtone.operators.versions import latest_versions
-from forumtone.streaming.ingest import read_sink, run_to_end
-
-VERSION_SCHEMA = "id string, retrieved_on long, day int, kept boolean, pos int, neg int"
+from forumtone.operators.versions import latest_versions, merge_latest, read_parts, read_state
 
 
 def flagged_versions(flagged: DataFrame, time_col: str = "created_utc", tz: str = "UTC") -> DataFrame:
@@ -44,19 +35,43 @@ def flagged_versions(flagged: DataFrame, time_col: str = "created_utc", tz: str
     )
 
 
-def daily_shares_from_versions(versions: DataFrame) -> DataFrame:
-    """Daily shares over each comment's latest version that passes the filters."""
-    latest = latest_versions(versions).where(F.col("kept"))
-    per_day = latest.groupBy("day").agg(
-        F.avg(F.when(F.col("pos") == 1, 1.0).otherwise(0.0)).alias("Positive"),
-        F.avg(F.when(F.col("neg") == 1, 1.0).otherwise(0.0)).alias("Negative"),
-    )
-    return per_day.select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("date"), "Positive", "Negative"
-    )
+def day_changes(batch: DataFrame, before: DataFrame | None) -> dict[str, list[int]]:
+    """Per day: how many comments, positive and negative ones ``batch`` adds to what ``before`` holds."""
+    new = latest_versions(batch)
+    if before is not None:
+        old = before.select("id", F.col("retrieved_on").alias("old_crawl"), *[F.col(c).alias(f"old_{c}") for c in ("day", "kept", "pos", "neg")])
+        new = new.join(old, "id", "left").where("old_crawl IS NULL OR retrieved_on > old_crawl")
+    added = new.where("kept").select("day", F.lit(1).alias("n"), "pos", "neg")
+    if before is not None:
+        added = added.union(new.where("old_kept").select("old_day", F.lit(-1), -F.col("old_pos"), -F.col("old_neg")))
+    return {str(r[0]): list(r[1:]) for r in added.groupBy("day").agg(F.sum("n"), F.sum("pos"), F.sum("neg")).collect()}
+
+
+def daily_shares(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current shares, as of the last micro-batch: date, Positive, Negative."""
+    rows = [(int(day), p / n, q / n) for day, (n, p, q) in read_state(spark, table_dir).get("days", {}).items() if n]
+    out = spark.createDataFrame(rows, "day int, Positive double, Negative double")
+    return out.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("date"), "Positive", "Negative")
+
+
+def daily_share_stream(spark: SparkSession, flagged: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Take in every version that has arrived, then return the current daily shares.
+
+    ``table_dir`` and ``checkpoint_dir`` belong together: both are new, or both
+    come from the same earlier runs.
+    """
 
+    def take_in(batch: DataFrame, number: int) -> None:
+        state = read_state(spark, table_dir)
+        if state.get("batch", -1) >= number:
+            return
+        batch = batch.persist()
+        days = dict(state.get("days", {}))
+        for day, change in day_changes(batch, read_parts(spark, table_dir, state)).items():
+            days[day] = [a + b for a, b in zip(days.get(day, [0, 0, 0]), change, strict=True)]
+        merge_latest(spark, table_dir, batch, record={"batch": number, "days": days})
+        batch.unpersist()
 
-def daily_share_stream(spark: SparkSession, flagged: DataFrame, sink_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Record every available arriving version, then return the current daily shares."""
-    run_to_end(flagged_versions(flagged), sink_dir, checkpoint_dir)
-    return daily_shares_from_versions(read_sink(spark, sink_dir, VERSION_SCHEMA))
+    stream = flagged_versions(flagged).writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint_dir)
+    stream.trigger(availableNow=True).start().awaitTermination()
+    return daily_shares(spark, table_dir)

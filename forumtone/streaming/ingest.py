@@ -40,7 +40,7 @@ def run_to_end(stream: DataFrame, sink_dir: str, checkpoint_dir: str, fmt: str =
 
 
 def ingest_comment_stream(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append every record of the files in ``source_dir`` to the Parquet table at ``table_dir``."""
     run_to_end(read_dump_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), table_dir, checkpoint_dir)

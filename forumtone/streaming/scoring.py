@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.operators import filters
-from forumtone.operators.joins import broadcast_if_small
 from forumtone.operators.filters import story_key
 from forumtone.plans.scoring import score_comments
 from forumtone.streaming.ingest import read_dump_stream, read_sink, run_to_end
@@ -28,9 +27,6 @@ def scored_stream(comments: DataFrame, submissions: DataFrame, model: PipelineMo
     """
     keyed = story_key(comments.select("id", "link_id", "created_utc", "body"))
     stories = submissions.select(F.col("id").alias("__sid"), "title", F.col("author_flair_text").alias("state"))
-    # Streaming queries do not re-plan adaptively, so the broadcast decision
-    # for the static side is made here, after a bounded size check.
-    stories = broadcast_if_small(stories)
     joined = keyed.join(stories, keyed["story_id"] == stories["__sid"], "inner")
     rows = joined.select(
         "id",
@@ -49,7 +45,7 @@ def score_comment_stream(
     model: PipelineModel,
     sink_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score every available arriving file into the Parquet sink, then return the sink."""
     stream = read_dump_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)

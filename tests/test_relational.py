@@ -5,8 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from forumtone.operators import audit, filters, joins, shares
-from forumtone.operators.skew import hot_keys, salted_join
-from forumtone.operators.versions import distinct_versions, latest_versions, merge_latest, read_latest_table
+from forumtone.operators.versions import distinct_versions, latest_versions, merge_latest, read_latest_table, read_state
 
 
 def _bag(df, *cols):
@@ -57,16 +56,25 @@ def test_story_join_drops_orphans_and_uses_story_flair(spark):
     assert got == [("c1", 1, "a", "Title", "Texas")] * 2
 
 
-def test_salted_join_equals_plain_join_and_spreads_hot_key(spark):
-    rows = [(f"c{i}", "t3_hot" if i % 3 else f"t3_p{i % 7}", i, f"b{i % 5}", i, i) for i in range(300)]
-    rows += rows[:20]  # exact repeats
-    comments = filters.story_key(_comments(spark, rows))
-    subs = spark.createDataFrame([("hot", "H")] + [(f"p{i}", f"T{i}") for i in range(7)], "__sid string, title string")
-    plain = comments.join(subs, comments["story_id"] == subs["__sid"])
-    salted = salted_join(comments, subs, "story_id", "__sid", rows_per_task=50)
-    assert _bag(salted, "id", "story_id", "title") == _bag(plain, "id", "story_id", "title")
-    hot = hot_keys(comments, "story_id", 50).collect()
-    assert [(r["__hot_key"], r["__salts"]) for r in hot] == [("hot", 5)]
+def test_hot_story_is_split_by_the_adaptive_join(spark, scratch):
+    rows = [(f"c{i}", "t3_hot" if i % 10 else f"t3_p{i % 70}", i, f"b{i}" * 40, i, i) for i in range(20_000)]
+    _comments(spark, rows).repartition(8).write.parquet(f"{scratch}/comments")
+    subs = spark.createDataFrame([(s, s, "Ohio", 1) for s in ["hot", *(f"p{i}" for i in range(70))]], "id string, title string, author_flair_text string, score long")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.shuffle.partitions": "16",
+    }
+    old = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        joined = joins.join_comment_stories(spark.read.parquet(f"{scratch}/comments"), subs)
+        assert len(joined.collect()) == 20_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_keep_known_regions_matches_exactly(spark):
@@ -159,20 +167,15 @@ def test_sample_by_key_keeps_all_rows_of_a_key(spark):
     assert _bag(audit.sample_by_key(df.repartition(7), fraction=0.3), "id", "n") == _bag(kept, "id", "n")
 
 
-def test_hot_key_threshold_comes_from_the_session(spark):
-    rows = [(f"c{i}", "t3_hot", i, "b", i, i) for i in range(40)]
-    comments = _comments(spark, rows)
-    subs = spark.createDataFrame([("hot", "H", "Ohio", 1)], "id string, title string, author_flair_text string, score long")
-    plain = joins.join_comment_stories(comments, subs)
-    assert "__salt" not in plain._jdf.queryExecution().optimizedPlan().toString()
-    spark.conf.set("forumtone.skew.rowsPerTask", "10")
-    try:
-        got = joins.join_comment_stories(comments, subs)
-        assert "__salt" in got._jdf.queryExecution().optimizedPlan().toString()
-        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
-        assert got.count() == 40
-    finally:
-        spark.conf.unset("forumtone.skew.rowsPerTask")
+def test_merge_rewrites_only_touched_parts(spark, scratch):
+    schema = "id string, retrieved_on long, body string"
+    merge_latest(spark, scratch, spark.createDataFrame([(f"k{i}", 1, "old") for i in range(40)], schema), buckets=8)
+    before = read_state(spark, scratch)["parts"]
+    merge_latest(spark, scratch, spark.createDataFrame([("k7", 2, "new")], schema))
+    after = read_state(spark, scratch)["parts"]
+    assert len(before) == 8 and sum(before[p] != after[p] for p in before) == 1
+    got = {r.id: r.body for r in read_latest_table(spark, scratch).collect()}
+    assert len(got) == 40 and [k for k, v in got.items() if v == "new"] == ["k7"]
 
 
 def test_bucketed_staging_needs_no_exchange_for_id_keyed_steps(spark, scratch):

@@ -97,3 +97,24 @@ def test_sql_over_views_and_region_dimension(spark):
     regions = region_dimension(spark, ["Texas", "Ohio"])
     got = sql_over_views(spark, {"regions_view": regions}, "SELECT count(*) AS n FROM regions_view").first()["n"]
     assert got == 2
+
+
+def test_label_csv_columns_are_found_by_name(spark, scratch):
+    path = os.path.join(scratch, "labels.csv")
+    # Made-up rows; the last label is an integer that doesn't fit 32 bits.
+    with open(path, "w") as fh:
+        fh.write("note,labeldjt,Input_id,labelgop,labeldem\nx,1,a,0,-1\n,,b,,\ny,99999999999,c,0,0\n")
+    staged = label_csv.ingest_label_csv(spark, path, os.path.join(scratch, "staged"))
+    assert staged.columns == ["Input_id", "labeldem", "labelgop", "labeldjt"]
+    assert sorted(map(tuple, staged.collect())) == [("a", -1, 0, 1), ("b", None, None, None)]
+
+
+def test_broken_dump_lines_are_reported_and_left_out(spark, scratch):
+    path = os.path.join(scratch, "dump.json")
+    # Made-up records with one deliberately broken line between them.
+    with open(path, "w") as fh:
+        fh.write('{"id": "a", "score": 1}\n{"id": "b", "sco\n{"id": "c", "score": 3}\n')
+    with pytest.warns(UserWarning, match="1 lines"):
+        staged = dumps.ingest_comment_dump(spark, path, os.path.join(scratch, "staged"))
+    assert sorted(r["id"] for r in staged.collect()) == ["a", "c"]
+    assert sorted(f for f in dumps.read_json_dump(spark, path).columns) == ["broken_record", "id", "score"]

@@ -164,3 +164,11 @@ def test_lower_case_path_equals_lowering_the_normalized_tokens(spark):
         F.expr(T.lower_normalized_sql("tokens", mapping)).alias("b"),
     ).first()
     assert row["a"] == row["b"] == ["o'neil's", "don't", "y'all", "xy", "été"]
+
+
+def test_very_long_words_and_apostrophes_pass(spark, mapping):
+    from forumtone.operators import cleaning
+
+    bodies = ["'" * 40_000, "'" + "a" * 40_000, "x'" * 20_000]
+    df = spark.createDataFrame([(str(i), i, b) for i, b in enumerate(bodies)], "id string, retrieved_on long, body string")
+    assert len(cleaning.ngram_terms(df, mapping).collect()) == 3
