@@ -52,10 +52,14 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        # Parts that are split and in lower case already need neither again.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(map(re.escape, special))) if special else None
         self.forget()
@@ -75,10 +79,11 @@ class WordEncoder:
         second = [part("" if rest else marks) for _, marks, rest in split]
         self.word_parts = np.concatenate([self.word_parts, np.array([first, second], np.int32).T])
         new = list(itertools.islice(self.parts, known, None))
+        odd = {word for word, (_, _, rest) in zip(plain, split, strict=True) if rest}
         ids, sizes = [self.ids], []
-        for at in range(0, len(new), 1000):
-            some = new[at : at + 1000]
-            e = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        for is_odd, run in itertools.groupby(new, odd.__contains__):
+            some = list(run)
+            e = (self.tokenizer if is_odd else self.plain).encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(e.ids, np.uint32))
             sizes.append(np.bincount(np.array(e.word_ids, np.int64), minlength=len(some)))
         self.ids = np.concatenate(ids)
@@ -169,8 +174,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 ids = g.expand(g.symbols).astype("<u4")
                 sizes = np.array(row["tokens"], np.int64)
                 ends = np.cumsum(sizes)
+                place = [pa.array([row[k]] * len(sizes), pa.int64()) for k in ("part", "block")]
                 sums = [zlib.crc32(ids[e - n : e]) for e, n in zip(ends, sizes, strict=True)]
-                yield pa.record_batch([pa.array(row["docs"], pa.int64()), pa.array(ends - sizes + row["start"]), pa.array(sizes), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+                yield pa.record_batch([pa.array(row["docs"], pa.int64()), pa.array(ends - sizes), pa.array(sizes), pa.array(sums, pa.int64()), *place], ["doc_id", "start", "n_tokens", "ids_crc32", "part", "block"])
 
     table = spark.read.parquet(path)
     counts = table.select("part", "block", F.aggregate("tokens", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"))
@@ -180,5 +186,6 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     parts = counts.groupBy("part").agg(F.sum("n").alias("n")).select("part", before(Window.orderBy("part")).alias("first"))
     starts = counts.withColumn("within", before(Window.partitionBy("part").orderBy("block"))).join(parts, "part")
-    rows = table.join(starts.select("part", "block", (F.col("first") + F.col("within")).alias("start")), ["part", "block"])
-    return rows.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    rows = table.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, part long, block long")
+    rows = rows.join(starts, ["part", "block"])
+    return rows.select("doc_id", (F.col("first") + F.col("within") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
