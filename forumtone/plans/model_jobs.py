@@ -9,9 +9,11 @@ saved below the shared root and reused by the scoring and evaluation jobs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,6 +269,74 @@ def flag_thresholds(spark: SparkSession, folder: str, model_path: str | None = N
     )
 
 
+def term_weights(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """What the saved model has learnt: each term's pull on the log-odds of each classifier, and how often it occurs.
+
+    The empty term stands for the intercept and counts all training rows.  A
+    text's log-odds are the intercept plus the weights of its distinct terms.
+    """
+    stages = M.load_model(model_path or saved_model_path(spark, folder)).stages[1:]
+    terms, fitted = ["", *stages[0].vocabulary], stages[1:]
+    learnt = zip(terms, *[[float(lr.intercept), *lr.coefficients.toArray().tolist()] for lr in fitted], strict=True)
+    weights = spark.createDataFrame(list(learnt), "term string, positive_weight double, negative_weight double")
+    present = F.array_distinct(F.concat("n_grams", F.array(F.lit(""))))
+    counts = training_data(spark, folder).train.select(F.explode(present).alias("term"), "positive", "negative").groupBy("term").agg(
+        F.count("*").alias("n_rows"), *[F.sum(c).cast("long").alias(c) for c in M.CLASSIFIERS]
+    )
+    rows = weights.join(counts, "term", "left").fillna(0, ["n_rows", *M.CLASSIFIERS])
+    return rows.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("classifier"), "term", F.col(f"{c}_weight").alias("weight"), "n_rows", F.col(c).alias("n_ones")) for c in M.CLASSIFIERS
+    ])))
+
+
+#: Columns that each tried set of features has beside the terms.
+SCORE_FEATURES = {
+    "terms": (),
+    "terms+comment_score": ("comment_score",),
+    "terms+story_score": ("story_score",),
+    "terms+both": ("comment_score", "story_score"),
+}
+
+
+def rows_with_scores(rows: DataFrame, comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Training rows with the vote scores of their comment version and its story; rows that lack one are dropped."""
+    versions = comments.select(F.col("id").alias("Input_id"), "retrieved_on", F.col("score").alias("comment_score"), "link_id")
+    versions = filters.story_key(versions.join(rows.select("Input_id"), "Input_id", "left_semi").distinct())
+    stories = submissions.select(F.col("id").alias("story_id"), F.col("score").alias("story_score"))
+    scores = versions.join(stories, "story_id").where("comment_score IS NOT NULL AND story_score IS NOT NULL")
+    return rows.join(scores.drop("story_id", "link_id"), ["Input_id", "retrieved_on"])
+
+
+def compare_score_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out AUC of both classifiers with and without vote scores as features, and what each set gains over terms alone."""
+    t = TableFolder(spark, folder)
+    rows = rows_with_scores(training_data(spark, folder).rows, t.comments, t.submissions)
+    rows = save_table(rows, "scored_training_rows", run_folder(spark, "scored_training_rows"), mode="overwrite")
+    vocabulary = M.fit_vocabulary(rows.where("side = 'train'"))
+    encoder = M.vocabulary_model(vocabulary, output_col="term_presence")
+    vocabulary.unpersist()
+    encoded = encoder.transform(rows).drop("n_grams").persist()
+    train, test = encoded.where("side = 'train'"), encoded.where("side = 'test'")
+    n_train, n_test, n_terms = train.count(), test.count(), len(encoder.vocabulary)
+
+    def aucs(columns: tuple[str, ...]) -> dict[str, float | None]:
+        features = VectorAssembler(inputCols=["term_presence", *columns], outputCol=M.FEATURES_COL)
+        fitted = [M.classifier(c).fit(features.transform(train)) for c in M.CLASSIFIERS]
+        return _aucs_on(PipelineModel(stages=[encoder, features, *fitted]), test)
+
+    with ThreadPoolExecutor(max_workers=len(SCORE_FEATURES)) as pool:
+        found = dict(zip(SCORE_FEATURES, pool.map(aucs, SCORE_FEATURES.values()), strict=True))
+    encoded.unpersist()
+    out = []
+    for name, auc in found.items():
+        for c in M.CLASSIFIERS:
+            gain = None if auc[c] is None else auc[c] - found["terms"][c]
+            out.append((c, name, n_train, n_test, n_terms, auc[c], gain))
+    return spark.createDataFrame(
+        out, "classifier string, features string, n_train bigint, n_test bigint, n_terms bigint, test_auc double, gain double"
+    )
+
+
 def evaluate_holdout(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """AUC of each saved classifier on the held-out test side."""
     model = M.load_model(model_path or saved_model_path(spark, folder))

@@ -14,65 +14,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumtone.operators import filters, joins, shares
+from forumtone.functions.time import epoch_day
+from forumtone.operators import filters, joins
 from forumtone.operators.versions import latest_versions
 from forumtone.plans import training as M
 from forumtone.plans.scoring import score_comments
 from forumtone.session import run_folder
 from forumtone.sources import dumps, label_csv
-from forumtone.sources.report_csv import read_report_csv, write_report_csv
 from forumtone.sources.staging import save_bucketed_table, stage_parquet
-from forumtone.sources.tables import REPORT_SCHEMAS, TableFolder
+from forumtone.sources.tables import TableFolder
 
 #: Comment versions in a bucket of the staged copy, on average.
 ROWS_PER_BUCKET = 2_000_000
-REPORT_NAMES = ("overall", "by_day", "by_region", "by_comment_score", "by_story_score")
-
-
-def build_reports(scored: DataFrame, regions: DataFrame, tz: str = "UTC") -> dict[str, DataFrame]:
-    """The five reports of a scored frame, keyed by name."""
-    return {
-        "overall": shares.share_overall(scored),
-        "by_day": shares.share_by_day(scored, "comment_timestamp", tz),
-        "by_region": shares.share_by_region(scored, regions),
-        "by_comment_score": shares.share_by_comment_score(scored),
-        "by_story_score": shares.share_by_story_score(scored),
-    }
-
+#: The reports, by the column that each one groups by; the first is one row over all comments.
+REPORTS = {
+    "all_posts": None,
+    "all_days": "day",
+    "all_states": "state",
+    "all_comment_score": "comment_score",
+    "all_submission_score": "submission_score",
+}
+REPORT_COLUMNS = "key string, n_comments bigint, Positive double, Negative double"
+
+
+def report_rows(scored: DataFrame, regions: DataFrame, tz: str = "UTC") -> DataFrame:
+    """All five reports of a scored frame: report, key (as text), n_comments, Positive, Negative.
+
+    One pass: each comment counts once in every report, and the counts are
+    combined before the shuffle.  A state that is not in ``regions`` counts in
+    the other reports only.  ``all_posts`` has its row (key NULL) even over no
+    comments, with NULL shares.
+    """
+    names = regions.select(F.col("value").alias("region")).where("region IS NOT NULL").distinct()
+    rows = scored.withColumn("day", epoch_day("comment_timestamp", tz)).join(names, F.col("state") == F.col("region"), "left")
+    entries = [
+        F.when(F.lit(True) if column != "state" else F.col("region").isNotNull(), F.struct(F.lit(name).alias("report"), F.col(column).cast("string").alias("key")))
+        for name, column in REPORTS.items() if column
+    ]
+    rows = rows.select(F.explode(F.array_compact(F.array(*entries))).alias("entry"), *[(F.col(c) == 1).cast("long").alias(c) for c in ("pos", "neg")])
+    groups = rows.groupBy("entry").agg(F.count("*").alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).select("entry.*", "n", "pos", "neg")
+    # Every comment has a day, so the days add up to all comments.
+    total = groups.where("report = 'all_days'").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    both = groups.unionByName(total.select(F.lit("all_posts").alias("report"), F.lit(None).cast("string").alias("key"), "n", "pos", "neg"))
+    return both.select("report", "key", F.col("n").alias("n_comments"), F.try_divide("pos", "n").alias("Positive"), F.try_divide("neg", "n").alias("Negative"))
+
+
+def write_reports(scored: DataFrame, regions: DataFrame, out_folder: str, tz: str = "UTC") -> DataFrame:
+    """Write the five reports, each as one headed CSV file in ``out_folder/report=<name>``.
+
+    Returns the reports read back from their files, so using them afterwards
+    does not compute them again.
+    """
+    report_rows(scored, regions, tz).repartition("report").write.partitionBy("report").option("header", True).csv(out_folder)
+    return read_reports(scored.sparkSession, out_folder)
 
-def write_reports(scored: DataFrame, regions: DataFrame, out_folder: str, tz: str = "UTC") -> dict[str, DataFrame]:
-    """Compute the five reports, write each to ``out_folder/<name>`` as one CSV file.
 
-    Returns the reports read back from their files (typed), so using them
-    afterwards does not recompute the aggregates.
-    """
-    spark = scored.sparkSession
-    out = {}
-    for name, report in build_reports(scored, regions, tz).items():
-        path = f"{out_folder}/{name}"
-        write_report_csv(report, path)
-        out[name] = read_report_csv(spark, path, REPORT_SCHEMAS[name], quote=True)
-    return out
-
-
-def long_form(reports: dict[str, DataFrame]) -> DataFrame:
-    """All reports in one frame: ``report``, ``key`` (as text), ``Positive``, ``Negative``."""
-    parts = []
-    for name, df in reports.items():
-        if name == "overall":
-            parts.append(df.select(
-                F.lit(name).alias("report"), F.lit(None).cast("string").alias("key"),
-                F.col("pos_perc").alias("Positive"), F.col("neg_perc").alias("Negative"),
-            ))
-        else:
-            key = df.columns[0]
-            parts.append(df.select(
-                F.lit(name).alias("report"), F.col(key).cast("string").alias("key"), "Positive", "Negative"
-            ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def read_reports(spark: SparkSession, out_folder: str) -> DataFrame:
+    """The reports in ``out_folder``, in one frame: report, key, n_comments, Positive, Negative."""
+    rows = spark.read.schema(f"{REPORT_COLUMNS}, report string").option("header", True).csv(out_folder)
+    return rows.select("report", "key", "n_comments", "Positive", "Negative")
 
 
 def scored_latest_comments(
@@ -95,7 +95,7 @@ def scored_latest_comments(
 def reports_from_dumps(
     spark: SparkSession, comment_dump: str, story_dump: str, label_csv_path: str, spellings: DataFrame, regions: DataFrame
 ) -> DataFrame:
-    """The whole chain from the two JSON-lines dumps and the label CSV to the five reports, in long form."""
+    """The whole chain from the two JSON-lines dumps and the label CSV to the five reports, in one frame."""
     base = run_folder(spark, "ingested")
     comments = dumps.ingest_comment_dump(spark, comment_dump, f"{base}/comments")
     stories = dumps.ingest_submission_dump(spark, story_dump, f"{base}/submissions")
@@ -106,7 +106,7 @@ def reports_from_dumps(
 
 
 def sentiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole chain from a folder of tables to the five reports, in long form."""
+    """The whole chain from a folder of tables to the five reports, in one frame."""
     t = TableFolder(spark, folder)
     return reports_from_tables(spark, t.comments, t.submissions, t.stance_labels, t.contraction_spellings, t.state_names)
 
@@ -114,7 +114,7 @@ def sentiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def reports_from_tables(
     spark: SparkSession, comments: DataFrame, stories: DataFrame, labels: DataFrame, spellings: DataFrame, regions: DataFrame
 ) -> DataFrame:
-    """Stage, train, score and report in one run; returns the five reports in long form.
+    """Stage, train, score and report in one run; returns the five reports in one frame.
 
     Comments and labels are staged once as tables bucketed by comment id, so
     the label join and the latest-version selection read co-located buckets
@@ -136,5 +136,4 @@ def reports_from_tables(
     data = model_jobs.TrainingData(mapping, M.split_train_test(rows))
     model_path, _, _ = model_jobs.train_and_save(spark, data)
     scored = scored_latest_comments(spark, comments, stories, model_path)
-    reports = write_reports(scored, regions, f"{base}/reports")
-    return long_form(reports)
+    return write_reports(scored, regions, f"{base}/reports")

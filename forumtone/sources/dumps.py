@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -35,13 +35,16 @@ def read_json_dump(spark: SparkSession, path: str, schema: StructType | None = N
 
 
 def _ingest(spark: SparkSession, dump_path: str, schema: StructType, staged_path: str, mode: str) -> DataFrame:
-    """Stage the records of a dump; broken lines are counted, reported and left out."""
-    seen = Observation("dump")
-    records = read_json_dump(spark, dump_path, schema).observe(seen, F.count(BROKEN).alias("broken"))
-    staged = stage_parquet(records.where(F.col(BROKEN).isNull()).drop(BROKEN), staged_path, mode)
-    if seen.get.get("broken"):
-        warnings.warn(f"{seen.get['broken']} lines of {dump_path} are no JSON records and were left out", stacklevel=3)
-    return staged
+    """Stage a dump and return its records.
+
+    Broken lines are reported and left out; the staged copy keeps their text,
+    so they can be looked at.
+    """
+    staged = stage_parquet(read_json_dump(spark, dump_path, schema), staged_path, mode)
+    broken = staged.where(F.col(BROKEN).isNotNull()).count()
+    if broken:
+        warnings.warn(f"{broken} lines of {dump_path} are no JSON records and were left out", stacklevel=3)
+    return staged.where(F.col(BROKEN).isNull()).drop(BROKEN)
 
 
 def ingest_comment_dump(spark: SparkSession, dump_path: str, staged_path: str, mode: str = "errorifexists") -> DataFrame:
@@ -52,3 +55,30 @@ def ingest_comment_dump(spark: SparkSession, dump_path: str, staged_path: str, m
 def ingest_submission_dump(spark: SparkSession, dump_path: str, staged_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the story dump with its 16-field schema and stage it as Parquet."""
     return _ingest(spark, dump_path, SUBMISSION_SCHEMA, staged_path, mode)
+
+
+def profile_dump(spark: SparkSession, dump_path: str, staged_path: str, since: str = "retrieved_on") -> DataFrame:
+    """Load a dump without a schema, stage it with the types found, and list its fields.
+
+    One row per field that some record holds: field, type, n_records and
+    n_missing (records with and without it) and first_<since>, the smallest
+    ``since`` of the records that hold it.  Broken lines don't count.
+    """
+    columns = f"field string, type string, n_records bigint, n_missing bigint, first_{since} bigint"
+    records = read_json_dump(spark, dump_path)
+    if BROKEN in records.columns:
+        # Spark does not answer questions on this column alone from the file, so it is staged with the rest.
+        records = stage_parquet(records, f"{staged_path}/all").where(F.col(BROKEN).isNull()).drop(BROKEN)
+    if not records.columns:
+        return spark.createDataFrame([], columns)
+    staged = stage_parquet(records, f"{staged_path}/records")
+    when = F.col(since) if since in staged.columns else F.lit(None)
+    fields = [
+        F.struct(
+            F.lit(f.name).alias("field"), F.lit(f.dataType.simpleString()).alias("type"), F.count(F.col(f"`{f.name}`")).alias("n_records"),
+            F.count(F.when(F.col(f"`{f.name}`").isNull(), 1)).alias("n_missing"),
+            F.min(F.when(F.col(f"`{f.name}`").isNotNull(), when)).cast("long").alias(f"first_{since}"),
+        )
+        for f in staged.schema
+    ]
+    return staged.agg(F.array(*fields).alias("fields")).select(F.inline("fields")).where("n_records > 0")

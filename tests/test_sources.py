@@ -118,3 +118,15 @@ def test_broken_dump_lines_are_reported_and_left_out(spark, scratch):
         staged = dumps.ingest_comment_dump(spark, path, os.path.join(scratch, "staged"))
     assert sorted(r["id"] for r in staged.collect()) == ["a", "c"]
     assert sorted(f for f in dumps.read_json_dump(spark, path).columns) == ["broken_record", "id", "score"]
+
+
+def test_dump_profile_finds_rare_fields_and_ignores_broken_lines(spark, scratch):
+    path = os.path.join(scratch, "dump.json")
+    # Made-up records with one deliberately broken line between them.
+    with open(path, "w") as fh:
+        fh.write('{"id": "a", "retrieved_on": 9, "edited": "12"}\n{"id": "b", "retr\n{"id": "", "retrieved_on": 7, "rare": true}\n')
+    got = {tuple(r) for r in dumps.profile_dump(spark, path, os.path.join(scratch, "profile")).collect()}
+    assert got == {("id", "string", 2, 0, 7), ("retrieved_on", "bigint", 2, 0, 7), ("edited", "string", 1, 1, 9), ("rare", "boolean", 1, 1, 7)}
+    empty = os.path.join(scratch, "empty.json")
+    open(empty, "w").close()
+    assert dumps.profile_dump(spark, empty, os.path.join(scratch, "none")).collect() == []
