@@ -40,8 +40,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Repeat or leave out documents so that each source gives its share of words."""
     taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
     taken = taken.groupBy("doc_id").agg(F.max("times").alias("times"))
-    mixed = docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"])).select(docs["*"], F.explode(F.sequence(F.lit(1), "times")).alias("time"))
-    return mixed.drop("time")
+    rows = docs.select(F.struct("*").alias("doc"))  # so that no column of the documents clashes with those added here
+    mixed = rows.join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
