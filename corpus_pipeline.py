@@ -19,6 +19,14 @@ from forumtone.llm.token_files import token_index, write_tokens
 from forumtone.session import run_folder
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The documents as (row, doc), where row tells every two rows apart, also those with equal or null ids.
+
+    They are written once, so that a row has the same number wherever it is read.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier scores below one half."""
     model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -26,9 +34,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep one document of each group of near-duplicates: that with the smallest id, null last."""
+    rows = numbered(docs, "near-duplicate-rows")
+    group = near_duplicates(rows.select("row", "doc.text"), id="row").select("row", "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", F.xxhash64("doc.text").alias("version"), "row")
+    first = rows.select("row", order.alias("order")).join(group, "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,10 +49,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gives its share of words."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    taken = taken.groupBy("doc_id").agg(F.max("times").alias("times"))
-    rows = docs.select(F.struct("*").alias("doc"))  # so that no column of the documents clashes with those added here
-    mixed = rows.join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    rows = numbered(docs, "mixing-rows")
+    taken = mix_sources(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), carry=("row",)).where("taken > 0")
+    mixed = rows.join(taken.select("row", (F.col("taken") / F.col("size")).cast("int").alias("times")), "row")
     return mixed.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 

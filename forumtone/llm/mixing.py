@@ -63,32 +63,35 @@ def mix_sources(
     id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of each document a mix takes, repeats counted.
 
-    Returns one row per row of `docs`: the id, size (words), source_size,
-    target (words that its source should give) and taken (0, 1, 2, ... up to
-    `epochs` times the size).  Documents are taken whole; the last one goes in
+    Returns one row per row of `docs`: the id, the columns named in `carry`,
+    size (words), source_size, target (words that its source should give) and
+    taken (0, 1, 2, ... up to `epochs` times the size).  Documents are taken whole; the last one goes in
     if that brings the source nearer to its target.
 
     Null and empty texts have size 0 and are taken 0 times over.  A null
     source is a source of its own.  Rows that repeat an id and text are taken
-    one by one, in a fixed order.  The draw depends only on id, size and seed,
-    so reruns agree.  An empty table gives an empty result.
+    one by one, in a fixed order.  The draw depends only on id, text and seed,
+    so reruns agree, and texts with equal or null ids draw on their own.  An empty table gives an empty result.
 
     A source is never gathered in one task.  Its keys are spread over about as
     many bins as the square root of its documents; sums of the bins give each
     bin's place in the order, and running sums stay within a bin.
     """
-    key = F.struct(F.col(id), F.col("size"))
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id), F.col("size")), 11) + 0.5) / F.lit(float(1 << 53))
+    key = F.struct(F.col(id), F.col("size"), *carry)
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id), F.col(text)), 11) + 0.5) / F.lit(float(1 << 53))
     drawn = written(
         docs.select(
             F.col(id),
+            *carry,
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             (quality_weight(F.col(text)) if weight is None else weight).alias("weight"),
-        ).select(id, "source", "size", "weight", (-F.log(draw) / F.col("weight")).alias("key")),
+            draw.alias("draw"),
+        ).select(id, *carry, "source", "size", "weight", (-F.log("draw") / F.col("weight")).alias("key")),
         "mixing",
     )
     sources = drawn.groupBy("source").agg(
@@ -112,7 +115,7 @@ def mix_sources(
         binned.withColumn("in_bin", F.sum("size").over(within)).alias("b")
         .join(bins.alias("o"), F.col("b.source").eqNullSafe(F.col("o.source")) & (F.col("b.bin") == F.col("o.bin")))
         .select(
-            F.col(id), "size", "source_size", "target",
+            F.col(id), *carry, "size", "source_size", "target",
             (F.col("size") * (F.col("passes") + F.when(more & (F.col("passes") < epochs), 1).otherwise(0))).cast("long").alias("taken"),
         )
     )

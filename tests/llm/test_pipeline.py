@@ -44,6 +44,13 @@ def test_one_document_of_each_group_stays(spark, odd, folder):
     assert sorted(kept) == [1, 3, 4, 5, 6]
 
 
+def test_copies_with_null_or_repeated_ids_go(spark, folder):
+    other = " ".join(f"v{i}" for i in range(90))
+    docs = table(spark, [(1, WORDS, "a"), (None, WORDS + " end", "a"), (None, other, "b"), (7, "one row twice", "b"), (7, "one row twice", "b"), (7, "same id", "b")])
+    kept = [(r["doc_id"], r["text"]) for r in P.drop_near_duplicates(spark, docs, folder).collect()]
+    assert sorted(kept, key=str) == [(1, WORDS), (7, "one row twice"), (7, "same id"), (None, other)]
+
+
 def test_documents_with_benchmark_passages_go(spark, folder):
     leak = "before " + " ".join(f"Term{i}," for i in range(30)) + " after"
     docs = table(spark, [(1, leak, "a"), (2, WORDS, "a"), (3, None, "a")])
@@ -58,6 +65,20 @@ def test_mix_repeats_documents_as_often_as_they_are_taken(spark, folder):
     assert got == {d: n for d, n in want.items() if n} and max(got.values()) == 2
 
 
+def test_mix_meets_targets_with_null_and_repeated_ids(spark, folder):
+    rng = np.random.default_rng(4)
+    texts = [" ".join([f"word{i}"] * int(rng.integers(1, 40))) for i in range(90)]
+    docs = table(spark, [(None if i % 2 else 1, t, "abc"[i % 3]) for i, t in enumerate(texts)] + [(2, texts[0], "a")] * 3)
+    size = collections.Counter()
+    for r in docs.collect():
+        size[r["source"]] += len(r["text"].split())
+    target = {r["source_size"]: r["target"] for r in jobs.mix_sources(docs).collect()}
+    got = collections.Counter()
+    for r in P.mix_to_weights(spark, docs, folder).collect():
+        got[r["source"]] += len(r["text"].split())
+    assert len(target) == 3 and all(abs(got[s] - target[size[s]]) <= 20 for s in "abc")
+
+
 def test_pipeline_encodes_what_the_stages_keep(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
