@@ -27,6 +27,16 @@ def quality_weight(text: Column) -> Column:
     return F.greatest(F.lit(0.05), F.coalesce(F.pow(plain, F.lit(4.0)), F.lit(0.05)))
 
 
+def key_bin(key: Column, docs: Column) -> Column:
+    """The bin of a key among those of `docs` documents, in the order of the keys.
+
+    Bins are even in the key's logarithm.  Whatever the weights, a bin then
+    expects less than the square root of `docs`: the logarithm of an
+    exponential key has a density of at most 1/e, and its weight only shifts it.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * F.ceil(F.sqrt(docs)))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, epochs: int) -> DataFrame:
     """Word targets of the sources in `sizes` (source, source_size, ...).
 
@@ -75,14 +85,17 @@ def mix_sources(
     Null and empty texts have size 0 and are taken 0 times over.  A null
     source is a source of its own.  Rows that repeat an id and text are taken
     one by one, in a fixed order.  The draw depends only on id, text and seed,
-    so reruns agree, and texts with equal or null ids draw on their own.  An empty table gives an empty result.
+    so reruns agree, and texts with equal or null ids draw on their own.  An
+    empty table gives an empty result.
 
-    A source is never gathered in one task.  Its keys are spread over about as
-    many bins as the square root of its documents; sums of the bins give each
-    bin's place in the order, and running sums stay within a bin.
+    A source is never gathered in one task.  Its keys are spread over bins;
+    sums of the bins give each bin's place in the order, and running sums stay
+    within a bin.
     """
     key = F.struct(F.col(id), F.col("size"), *carry)
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id), F.col(text)), 11) + 0.5) / F.lit(float(1 << 53))
+    # Empty texts are never taken; a number of their own keeps those with equal ids out of one bin.
+    own = F.when(F.coalesce(F.length(F.col(text)), F.lit(0)) == 0, F.monotonically_increasing_id())
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id), F.col(text), own), 11) + 0.5) / F.lit(float(1 << 53))
     drawn = written(
         docs.select(
             F.col(id),
@@ -94,14 +107,12 @@ def mix_sources(
         ).select(id, *carry, "source", "size", "weight", (-F.log("draw") / F.col("weight")).alias("key")),
         "mixing",
     )
-    sources = drawn.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("docs"), F.avg("weight").alias("mean_weight")
-    )
+    sources = drawn.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     sources = source_targets(sources, weights, share, epochs)
     sources = sources.withColumn("passes", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
     binned = drawn.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
         "d.*", "source_size", "target", "passes",
-        F.floor((1 - F.exp(-F.col("key") * F.col("mean_weight"))) * F.ceil(F.sqrt("docs"))).alias("bin"),
+        key_bin(F.col("key"), F.col("docs")).alias("bin"),
     )
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (

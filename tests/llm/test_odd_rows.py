@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forumtone.llm import fuse_filter, grammar
 from forumtone.llm.decontamination import leaked_items
 from forumtone.llm.exact_duplicates import exact_duplicates
 from forumtone.llm.jobs import PIECE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from forumtone.llm.mixing import mix_sources
+from forumtone.llm.mixing import key_bin, mix_sources
 from forumtone.llm.near_duplicates import near_duplicates
 from forumtone.llm.quality import fit_quality, quality_score
 from forumtone.llm.repeated_bytes import remove_repeated_bytes
@@ -129,3 +130,11 @@ def test_filters_have_no_false_negatives():
         made = fuse_filter.build(np.concatenate([keys, keys]))
         assert fuse_filter.contains(made, keys).all()
         assert fuse_filter.contains(made, rng.integers(0, 1 << 60, 50_000).astype(np.uint64)).mean() < 0.001
+
+
+def test_bins_of_a_source_stay_small_with_low_weights(spark):
+    n = 40_000
+    weight = F.when(F.col("id") % 3 == 0, 0.05).otherwise(1.0)
+    keys = spark.range(n).select((-F.log((F.shiftrightunsigned(F.xxhash64("id"), 11) + 0.5) / F.lit(float(1 << 53))) / weight).alias("key"))
+    sizes = keys.groupBy(key_bin(F.col("key"), F.lit(n)).alias("bin")).count()
+    assert sizes.agg(F.max("count")).first()[0] < n**0.5
