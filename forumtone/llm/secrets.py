@@ -120,7 +120,7 @@ def _code(trigram: str) -> int:
 @functools.lru_cache(maxsize=8)
 def _wanted(trigrams: frozenset[str]) -> np.ndarray:
     """For each of the 2**24 trigrams of bytes, its number among `trigrams`, from 1, or 0."""
-    table = np.zeros(1 << 24, np.uint8)
+    table = np.zeros(1 << 24, np.min_scalar_type(len(trigrams)))
     table[[_code(t) for t in sorted(trigrams)]] = np.arange(1, len(trigrams) + 1)
     return table
 

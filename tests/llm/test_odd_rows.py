@@ -13,7 +13,7 @@ from forumtone.llm.near_duplicates import near_duplicates
 from forumtone.llm.quality import fit_quality, quality_score
 from forumtone.llm.repeated_bytes import remove_repeated_bytes
 from forumtone.llm.repeated_passages import remove_repeated_passages
-from forumtone.llm.secrets import find_secrets
+from forumtone.llm.secrets import Rule, find_secrets
 from forumtone.llm.token_counts import count_tokens
 from forumtone.llm.token_files import read_document, token_index, write_tokens
 
@@ -138,3 +138,11 @@ def test_bins_of_a_source_stay_small_with_low_weights(spark):
     keys = spark.range(n).select((-F.log((F.shiftrightunsigned(F.xxhash64("id"), 11) + 0.5) / F.lit(float(1 << 53))) / weight).alias("key"))
     sizes = keys.groupBy(key_bin(F.col("key"), F.lit(n)).alias("bin")).count()
     assert sizes.agg(F.max("count")).first()[0] < n**0.5
+
+
+def test_secrets_of_many_rules_are_found(spark):
+    # Made up for the test: 300 kinds of secrets, each with a prefix of its own, and one text for each.
+    names = [chr(97 + i // 26) + chr(97 + i % 26) + "q" for i in range(300)]
+    docs = spark.createDataFrame([(i, f"see {name}123 here") for i, name in enumerate(names)], "doc_id long, text string")
+    found = find_secrets(docs, tuple(Rule(name, name + "[0-9]+") for name in names)).collect()
+    assert {r.doc_id: [tuple(x) for x in r.found] for r in found} == {i: [(name, 4, 10)] for i, name in enumerate(names)}
