@@ -1,7 +1,7 @@
-"""The corpus operators applied to a folder of tables: documents, labels and benchmark.
+"""The corpus operators applied to a folder of tables: documents, labels, benchmark and embeddings.
 
 Each job takes the session and the folder, and covers the whole table
-documents.parquet.  Tokenizer files come from the folder that the environment
+documents.parquet or embeddings.parquet.  Tokenizer files come from the folder that the environment
 variable TOKENIZER_DIR names, unless given.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forumtone.llm.decontamination import leaked_items
 from forumtone.llm.exact_duplicates import exact_duplicates
+from forumtone.llm.hard_negatives import hard_negatives
 from forumtone.llm.mixing import mix_sources
 from forumtone.llm.near_duplicates import near_duplicates
 from forumtone.llm.quality import fit_quality, quality_score
@@ -111,3 +112,9 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     middle = docs.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0] or 0
     late = F.coalesce(F.col("doc_id") > middle, F.lit(False))
     return exact_duplicates(docs.where(~late), docs.where(late))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector has a wrong label, as noisy labels would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
