@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.llm.decontamination import leaked_items
+from forumtone.llm.embedding_groups import embedding_groups
 from forumtone.llm.exact_duplicates import exact_duplicates
 from forumtone.llm.hard_negatives import hard_negatives
 from forumtone.llm.mixing import mix_sources
@@ -114,6 +115,11 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(docs.where(~late), docs.where(late))
 
 
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of the same label with a cosine of 0.98 or more, and the links of each."""
+    return embedding_groups(_table(spark, folder, "embeddings"))
+
+
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Hard negatives for every hundredth vector; every seventh vector has a wrong label, as noisy labels would."""
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
