@@ -16,6 +16,7 @@ from forumtone.llm.decontamination import leaked_items
 from forumtone.llm.embedding_groups import embedding_groups
 from forumtone.llm.exact_duplicates import exact_duplicates
 from forumtone.llm.hard_negatives import hard_negatives
+from forumtone.llm.lexical_search import rank_documents
 from forumtone.llm.mixing import mix_sources
 from forumtone.llm.near_duplicates import near_duplicates
 from forumtone.llm.quality import fit_quality, quality_score
@@ -120,6 +121,11 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_groups(_table(spark, folder, "embeddings"))
 
 
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Hard negatives for every hundredth vector; every seventh vector has a wrong label, as noisy labels would."""
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
