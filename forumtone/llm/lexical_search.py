@@ -98,10 +98,10 @@ class _Search:
         self.terms = [t[np.argsort(-weights[t], kind="stable")] for t in queries.terms]
         self.weights, self.most = weights, most
         self.best = [np.zeros((2, 0), np.int64) for _ in self.terms]
-        self.users: dict[int, list[int]] = {}
+        self.users: dict[int, list[tuple[int, int]]] = {}
         for query, terms in enumerate(self.terms):
-            for term in terms.tolist():
-                self.users.setdefault(term, []).append(query)
+            for place, term in enumerate(terms.tolist()):
+                self.users.setdefault(term, []).append((query, place))
 
     def add(self, ids: np.ndarray, values: np.ndarray) -> None:
         """Look at documents, given by their ids and each term's contribution in each of them."""
@@ -111,32 +111,35 @@ class _Search:
         order = np.argsort((values @ (values[chosen] / lengths[chosen]).T).argmax(axis=1), kind="stable")
         ids, values = ids[order], values[order]
         highest = values.max(axis=0).astype(float) * self.weights
+        term, doc = np.nonzero(values.T)
+        holders = np.split(doc, np.searchsorted(term, np.arange(1, values.shape[1])))
+        # Documents that have none of the terms before a place score no more than the rest of the terms can give.
+        rest = [np.cumsum(highest[terms][::-1])[::-1] for terms in self.terms]
         lists: dict[int, tuple] = {}
         for query, terms in enumerate(self.terms):
             seen = np.zeros(len(ids), bool)
-            rest = np.cumsum(highest[terms][::-1])[::-1]
-            for term, bound in zip(terms.tolist(), rest.tolist(), strict=True):
-                # Documents that have none of the terms before this one score `bound` at most.
-                if bound < self.least(query):
+            for place, term in enumerate(terms.tolist()):
+                if rest[query][place] < self.least(query):
                     break
-                if not highest[term]:
+                docs = holders[term]
+                if not len(docs):
                     continue
                 if term not in lists:
-                    lists[term] = self.summarised(term, values)
-                docs, starts, columns, summary = lists[term]
-                open = summary[:, np.searchsorted(columns, terms)] @ self.weights[terms] >= self.least(query)
+                    lists[term] = self.summarised(term, docs, values, rest)
+                starts, columns, summary = lists[term]
+                later = terms[place:]  # documents with an earlier term have been looked at
+                open = summary[:, np.searchsorted(columns, later)] @ self.weights[later] >= self.least(query)
                 fresh = docs[np.repeat(open, np.diff(starts, append=len(docs)))]
                 fresh = fresh[~seen[fresh]]
                 seen[fresh] = True
                 if len(fresh):
                     self.keep(query, values[np.ix_(fresh, terms)].astype(float) @ self.weights[terms], ids[fresh])
 
-    def summarised(self, term: int, values: np.ndarray) -> tuple:
-        """A term's documents, the starts of their blocks, and each block's highest contributions of the terms asked for with it."""
-        docs = np.flatnonzero(values[:, term])
-        columns = np.unique(np.concatenate([self.terms[query] for query in self.users[term]]))
-        starts = np.arange(0, len(docs), BLOCK)
-        return docs, starts, columns, np.maximum.reduceat(values[np.ix_(docs, columns)], starts, axis=0)
+    def summarised(self, term: int, docs: np.ndarray, values: np.ndarray, rest: list[np.ndarray]) -> tuple:
+        """The blocks of a term's documents: their starts, and the highest contribution in each of the terms that queries may still need."""
+        needed = [self.terms[query][place:] for query, place in self.users[term] if rest[query][place] >= self.least(query)]
+        starts, columns = np.arange(0, len(docs), BLOCK), np.unique(np.concatenate(needed))
+        return starts, columns, np.maximum.reduceat(values[np.ix_(docs, columns)], starts, axis=0)
 
     def least(self, query: int) -> int:
         """The score that a document needs to be among the best."""

@@ -2,9 +2,12 @@
 
 import collections
 import hashlib
+import math
 import re
 import zlib
 
+import numpy as np
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -106,3 +109,59 @@ def targets(sizes):
 
 def crc(ids):
     return zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
+def usable(vector, zero=False):
+    return vector is not None and all(x is not None and np.isfinite(x) for x in vector) and (zero or any(vector))
+
+
+def vector_groups(rows, cosine):
+    """Per row (id, vector, label) in turn: (id, links, smallest reachable id), comparing all pairs."""
+    links, group = [[] for _ in rows], list(range(len(rows)))
+    for i, (_, v, label) in enumerate(rows):
+        for j in range(i):
+            w = rows[j][1]
+            if label is not None and label == rows[j][2] and usable(v) and usable(w) and len(v) == len(w):
+                a, b = (np.array(x, float) / np.abs(x).max() for x in (v, w))
+                if a @ b / np.sqrt((a @ a) * (b @ b)) >= cosine:
+                    links[i].append(j)
+                    links[j].append(i)
+                    group = [group[j] if g == group[i] else g for g in group]
+    least = {g: min(r[0] for r, h in zip(rows, group, strict=True) if h == g) for g in set(group)}
+    return [(r[0], len(n), least[g]) for r, n, g in zip(rows, links, group, strict=True)]
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def terms(text):
+    return collections.Counter(TERM.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
+
+
+def ranked(docs, items, most):
+    """(item, rank, doc, score) of the best documents, scoring all of them."""
+    held = {d: c for d, t in docs.items() if (c := terms(t))}
+    every = sum(c.total() for c in held.values())
+    df = collections.Counter(t for c in held.values() for t in c)
+    out = []
+    for item, text in items.items():
+        scores = {}
+        for d, c in held.items():
+            m = 50 + 50 * c.total() * len(held) // every
+            scores[d] = sum(math.floor(1000 * math.log((2 * len(held) + 2) / (2 * df[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 20 * m)) for t in terms(text) if t in c)
+        best = sorted((-s, d) for d, s in scores.items() if s > 0)[:most]
+        out += [(item, rank + 1, d, -s) for rank, (s, d) in enumerate(best)]
+    return out
+
+
+def negatives(rows, is_anchor):
+    """(anchor, positive, rank, negative, scores) of rows (id, vector, label), scoring all pairs."""
+    rows = [(i, np.floor(256 * np.array(v, float)).astype(int), label) for i, v, label in rows if label is not None and usable(v, zero=True)]
+    out = []
+    for a, v, label in rows:
+        if is_anchor(a):
+            order = sorted((-int(v @ w), i, other == label) for i, w, other in rows)
+            for p, positive, _ in [x for x in order if x[2] and x[1] != a][:5]:
+                fits = [x for x in order if not x[2] and 30 * -p <= 100 * -x[0] <= 90 * -p][:10]
+                out += [(a, positive, rank + 1, i, -p, -s) for rank, (s, i, _) in enumerate(fits)]
+    return out
