@@ -125,16 +125,17 @@ def _dealt(members: DataFrame, cosine: float) -> DataFrame:
     few = members.join(large, "component", "left_anti").select("*", F.col("component").alias("part"), *(F.lit(0).cast("long").alias(c) for c in ("side", "meets", "sure")))
     many = members.join(large.select("component"), "component")
 
-    def length(v: Column) -> Column:
-        return F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
+    def product(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
 
-    unit = F.transform("vector", lambda x: x.cast("double") / F.array_max(F.transform("vector", lambda y: F.abs(y.cast("double")))))
-    many = many.withColumn("unit", unit).withColumn("unit", F.transform("unit", lambda x: x / length(F.col("unit"))))
-    mean = many.select("component", F.posexplode("unit")).groupBy("component", "pos").agg(F.avg("col").alias("x"))
+    many = many.withColumn("length", F.sqrt(product(F.col("vector"), F.col("vector"))))
+    mean = many.select("component", "length", F.posexplode("vector")).groupBy("component", "pos").agg(F.avg(F.col("col") / F.col("length")).alias("x"))
     mean = mean.groupBy("component").agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "x"))), lambda x: x["x"]).alias("centre"))
-    along = F.aggregate(F.zip_with("unit", "centre", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    near = F.coalesce(along >= (math.sqrt((1 + cosine) / 2) + 1e-9) * length(F.col("centre")), F.lit(False))
-    many = many.join(mean, "component").withColumn("near", near).drop("unit", "centre")
+    mean = mean.withColumn("size", F.sqrt(product(F.col("centre"), F.col("centre"))))
+    many = many.join(mean, "component")
+    # Not a number, as very large components give, is not near either.
+    along = product(F.col("vector"), F.col("centre")) / (F.col("length") * F.col("size"))
+    many = many.withColumn("near", F.coalesce(along.between(math.sqrt((1 + cosine) / 2) + 1e-9, 1.1), F.lit(False))).drop("length", "size", "centre")
     count = many.groupBy("component").agg(
         F.ceil(F.count_if("near") / BLOCK).alias("near_blocks"), F.ceil(F.count_if(~F.col("near")) / BLOCK).alias("far_blocks"),
         F.coalesce(F.sum(F.when(F.col("near"), F.col("copies"))), F.lit(0)).alias("near_copies"),
