@@ -42,7 +42,7 @@ def refresh_reports(
     the report files into a folder of its own, which ``current_reports`` reads
     from then on, so readers never meet half a set.
     """
-    new = unseen_versions(comments, read_latest_table(spark, table_dir))
+    new = unseen_versions(comments, read_latest_table(spark, table_dir, comments.select("id")))
     stories = filters.scorable(joins.join_comment_stories(new, submissions, carry=CARRY))
     scored = score_comments(M.load_model(model_path), stories, keep=CARRY)
     scored = scored.select("id", "comment_timestamp", "state", *CARRY, "pos", "neg", F.lit(True).alias("counts"))

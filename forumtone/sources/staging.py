@@ -67,6 +67,12 @@ def list_files(spark, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
 
 
+def list_folders(spark, path: str) -> list[str]:
+    """Names of the folders in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def save_bucketed_table(
     df: DataFrame, name: str, path: str, key: str, buckets: int, mode: str = "errorifexists"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone.functions.time import epoch_day
-from forumtone.operators.versions import latest_versions, merge_latest, read_parts, read_state
+from forumtone.operators.versions import merge_latest, read_latest_table, read_state
 
 
 def flagged_versions(flagged: DataFrame, time_col: str = "created_utc", tz: str = "UTC") -> DataFrame:
@@ -35,9 +35,8 @@ def flagged_versions(flagged: DataFrame, time_col: str = "created_utc", tz: str
     )
 
 
-def day_changes(batch: DataFrame, before: DataFrame | None) -> dict[str, list[int]]:
-    """Per day: how many comments, positive and negative ones ``batch`` adds to what ``before`` holds."""
-    new = latest_versions(batch)
+def day_changes(new: DataFrame, before: DataFrame | None) -> dict[str, list[int]]:
+    """Per day: how many comments, positive and negative ones ``new`` (one version of each comment) adds to what ``before`` holds."""
     if before is not None:
         old = before.select("id", F.col("retrieved_on").alias("old_crawl"), *[F.col(c).alias(f"old_{c}") for c in ("day", "kept", "pos", "neg")])
         new = new.join(old, "id", "left").where("old_crawl IS NULL OR retrieved_on > old_crawl")
@@ -65,12 +64,14 @@ def daily_share_stream(spark: SparkSession, flagged: DataFrame, table_dir: str,
         state = read_state(spark, table_dir)
         if state.get("batch", -1) >= number:
             return
-        batch = batch.persist()
-        days = dict(state.get("days", {}))
-        for day, change in day_changes(batch, read_parts(spark, table_dir, state)).items():
-            days[day] = [a + b for a, b in zip(days.get(day, [0, 0, 0]), change, strict=True)]
-        merge_latest(spark, table_dir, batch, record={"batch": number, "days": days})
-        batch.unpersist()
+
+        def counted(new: DataFrame) -> dict:
+            days = dict(state.get("days", {}))
+            for day, change in day_changes(new, read_latest_table(spark, table_dir, new.select("id"))).items():
+                days[day] = [a + b for a, b in zip(days.get(day, [0, 0, 0]), change, strict=True)]
+            return {"batch": number, "days": days}
+
+        merge_latest(spark, table_dir, batch, record=counted)
 
     stream = flagged_versions(flagged).writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint_dir)
     stream.trigger(availableNow=True).start().awaitTermination()

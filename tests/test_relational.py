@@ -1,11 +1,12 @@
 """Filters, joins, shares, audits and versions on small rows built here."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from forumtone.operators import audit, filters, joins, shares
-from forumtone.operators.versions import distinct_versions, latest_versions, merge_latest, read_latest_table, read_state
+from forumtone.operators.versions import distinct_versions, latest_versions, merge_latest, read_latest_table, read_state, replaced_folders
 
 
 def _bag(df, *cols):
@@ -167,15 +168,40 @@ def test_sample_by_key_keeps_all_rows_of_a_key(spark):
     assert _bag(audit.sample_by_key(df.repartition(7), fraction=0.3), "id", "n") == _bag(kept, "id", "n")
 
 
-def test_merge_rewrites_only_touched_parts(spark, scratch):
+def _files_below(folder):
+    return {os.path.join(d, f): os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_merge_writes_about_as_much_as_comes_in(spark, scratch):
+    schema = "id string, retrieved_on long, body string"
+    text = F.sha2(F.col("id").cast("string"), 256).alias("body")
+    merge_latest(spark, scratch, spark.range(100_000).select(F.concat(F.lit("k"), "id").alias("id"), F.lit(1).cast("long").alias("retrieved_on"), text))
+    before = _files_below(scratch)
+    merge_latest(spark, scratch, spark.createDataFrame([(f"k{i * 70}", 2, "new") for i in range(1_000)], schema))
+    after = _files_below(scratch)
+    assert before.items() <= after.items()
+    assert sum(after.values()) < 1.05 * sum(before.values())
+    table = read_latest_table(spark, scratch)
+    assert table.count() == 100_000 and table.where("body = 'new' AND retrieved_on = 2").count() == 1_000
+    few = read_latest_table(spark, scratch, spark.createDataFrame([("k70",), ("k71",), ("none",)], "id string"))
+    assert _bag(few, "id", "retrieved_on") == [("k70", 2), ("k71", 1)]
+
+
+def test_many_small_merges_leave_few_runs(spark, scratch):
     schema = "id string, retrieved_on long, body string"
-    merge_latest(spark, scratch, spark.createDataFrame([(f"k{i}", 1, "old") for i in range(40)], schema), buckets=8)
-    before = read_state(spark, scratch)["parts"]
-    merge_latest(spark, scratch, spark.createDataFrame([("k7", 2, "new")], schema))
-    after = read_state(spark, scratch)["parts"]
-    assert len(before) == 8 and sum(before[p] != after[p] for p in before) == 1
-    got = {r.id: r.body for r in read_latest_table(spark, scratch).collect()}
-    assert len(got) == 40 and [k for k, v in got.items() if v == "new"] == ["k7"]
+    want = {}
+    for i in range(20):
+        rows = [(None if k == 3 else f"k{k}", (i * 7 + k) % 11, f"{i}-{k}") for k in range(i % 3, 9, 2)]
+        merge_latest(spark, scratch, spark.createDataFrame(rows, schema))
+        for key, crawl, body in rows:
+            want[key] = max(want.get(key, (-1, "")), (crawl, body)) if crawl != want.get(key, (-1, ""))[0] else want[key]
+    state = read_state(spark, scratch)
+    assert state["merges"] == 20 and len(state["runs"]) < 8
+    got = {r.id: r.retrieved_on for r in read_latest_table(spark, scratch).collect()}
+    assert got == {k: v[0] for k, v in want.items()}
+    replaced = replaced_folders(spark, scratch)
+    assert len(replaced) + len(state["runs"]) == len(os.listdir(f"{scratch}/data"))
+    assert not {f"{scratch}/{run['folder']}" for run in state["runs"]} & set(replaced)
 
 
 def test_bucketed_staging_needs_no_exchange_for_id_keyed_steps(spark, scratch):
