@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumtone.llm.decontamination import leaked_items
+from forumtone.llm.decontamination import leaked_passages
 from forumtone.llm.embedding_groups import embedding_groups
 from forumtone.llm.exact_duplicates import exact_duplicates
 from forumtone.llm.hard_negatives import hard_negatives
@@ -81,9 +81,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items: one row per document and item, with the words covered."""
-    docs = _table(spark, folder, "documents")
-    found = docs.select("doc_id", F.explode(leaked_items(F.col("text"), _table(spark, folder, "benchmark"))).alias("leak"))
-    return found.select("doc_id", F.col("leak.item").alias("item_id"), F.col("leak.start").alias("start_word"), F.col("leak.end").alias("end_word"), F.col("leak.equal").alias("equal_words"))
+    found = leaked_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.col("item").alias("item_id"), F.col("start").alias("start_word"), F.col("end").alias("end_word"), F.col("equal").alias("equal_words"))
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumtone.llm import fuse_filter, grammar
-from forumtone.llm.decontamination import leaked_items
+from forumtone.llm.decontamination import leaked_passages
 from forumtone.llm.exact_duplicates import exact_duplicates
 from forumtone.llm.jobs import PIECE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from forumtone.llm.mixing import key_bin, mix_sources
@@ -94,9 +94,8 @@ def test_passages_with_replaced_words_are_found(spark, docs):
     far = " ".join(f"term{i}" if i % 2 else "gap" for i in range(30))
     items = spark.createDataFrame([(1, item), (2, None), (None, item), (3, "two words")], "item_id long, text string")
     texts = spark.createDataFrame([(1, f"start {near} end"), (2, far), (3, None), (4, "")], "doc_id long, text string")
-    found = {r[0]: [(x["item"], x["equal"]) for x in r[1]] for r in texts.select("doc_id", leaked_items(texts["text"], items)).collect()}
-    assert found == {1: [(1, 28)], 2: [], 3: [], 4: []}
-    assert all(r[0] == [] for r in texts.select(leaked_items(texts["text"], items.where("false"))).collect())
+    assert [tuple(r)[:2] + (r.equal,) for r in leaked_passages(texts, items).collect()] == [(1, 1, 28)]
+    assert leaked_passages(texts, items.where("false")).collect() == leaked_passages(texts.where("false"), items).collect() == []
 
 
 def test_quality_without_labels_scores_the_prior(spark, docs):
