@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumtone.llm.decontamination import leaked_items
+from forumtone.llm.decontamination import leaked_passages
 from forumtone.llm.jobs import WORD_END, WORD_TOKENIZER, tokenizer_file
 from forumtone.llm.mixing import mix_sources
 from forumtone.llm.near_duplicates import near_duplicates
@@ -44,7 +44,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return docs.where(F.size(leaked_items(F.col("text"), spark.read.parquet(f"{folder}/benchmark.parquet"))) == 0)
+    rows = docs.select(F.xxhash64("text").alias("version"), F.struct("*").alias("doc"))
+    leaks = leaked_passages(rows.select("version", "doc.text"), spark.read.parquet(f"{folder}/benchmark.parquet"), id="version")
+    return rows.join(leaks, "version", "left_anti").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
