@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forumtone.llm import fuse_filter
 from forumtone.llm.stages import written
 
-#: Distinct texts in a bucket, on average; a filter takes about 2.3 bytes for each.
+#: Distinct texts of either table in a bucket, on average; a filter takes about 2.3 bytes for each.
 BUCKET_TEXTS = 100_000
 
 
@@ -73,7 +73,7 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame, id: str = "doc_id",
     """
     old, new = _digests(snapshot, id, text), _digests(batch, id, text)
     settled, arriving = written(_distinct(old), "snapshot"), written(_distinct(new), "batch")
-    buckets = 1 + settled.count() // BUCKET_TEXTS
+    buckets = 1 + max(settled.count(), arriving.count()) // BUCKET_TEXTS
     positive = written(screen(arriving, bucket_filters(settled, buckets), buckets), "positives")
     both = positive.select("digest", F.col("last").alias("new_last"), F.col("n").alias("new_n")).join(
         settled.select("digest", F.col("last").alias("old_last"), F.col("n").alias("old_n")), "digest"

@@ -84,7 +84,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400, id: str = "doc_id",
     rows = S.keyed(docs, id, text)
     table = S.stretch_table(rows, _byte_values, width, min(INNER, width))
     each = S.distinct_stretches(table)
-    whole = table.join(each.where("uses > 1").select("stretch"), "stretch", "left_semi").select(*S.ROW, "start", "n")
+    whole = table.join(each.where("uses > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi").select(*S.ROW, "start", "n")
     open = each.where(f"(kinds > 1 OR looped) AND kinds <= {INDEX_STRETCHES}")
     alone = S.windows_at(rows, each.where(f"kinds > {INDEX_STRETCHES}"), _byte_values, width)
     often = alone.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")

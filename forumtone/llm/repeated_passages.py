@@ -54,10 +54,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id: str = "doc_id
     """
     rows = S.keyed(docs, id, text)
     table = S.stretch_table(rows, _word_values, width, min(INNER, width))
-    first = S.distinct_stretches(table).select("stretch", F.col("place").alias("first"), "kinds")
-    known = table.join(first, "stretch")
+    first = S.distinct_stretches(table).select("anchor", "stretch", F.col("place").alias("first"), "kinds")
+    known = table.join(first, ["anchor", "stretch"])
     copied = known.where("first < place").select(*S.ROW, "start", "n")
     single = S.windows_at(rows, known.where("first = place AND kinds > 1"), _word_values, width)
-    earliest = single.groupBy("window").agg(F.min("place").alias("earliest"))
+    earliest = single.groupBy("window").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest").drop("latest")
     repeated = single.join(earliest, "window").where("earliest < place").select(*S.ROW, "start", F.lit(1).cast("long").alias("n"))
     return S.cut(rows, copied.union(repeated), width, _word_values, _kept_words, id, "n_words", "string")

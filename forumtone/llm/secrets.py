@@ -26,12 +26,13 @@ from forumtone.llm.stages import map_texts
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: its pattern, and how long the match (or the group `value`) must be."""
+    """A kind of secret: its pattern, how long the match (or the group `value`) must be, and the group that is the secret, if not all."""
 
     kind: str
     pattern: str
     least: int = 0
     value: int = 0
+    secret: int = 0
 
 
 BASE_RULES = (
@@ -41,7 +42,8 @@ BASE_RULES = (
 )
 MORE_RULES = (
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    # Starts at the first eyJ of a run of such characters; a later one in the same run could not do better.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+(eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+)", secret=1),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
@@ -165,7 +167,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
             for row in candidates(query, index, len(texts)).tolist():
                 for m in pattern.finditer(texts[row] or ""):
                     if m.end(rule.value) - m.start(rule.value) >= rule.least:
-                        found[row].append((m.start(), place, m.end()))
+                        found[row].append((m.start(rule.secret), place, m.end(rule.secret)))
         spans = [[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in sorted(x)] for x in found]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         return pa.record_batch([batch.column(0), pa.array(spans, kind)], ["id", "found"])

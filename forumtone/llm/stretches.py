@@ -90,7 +90,7 @@ def distinct_stretches(table: DataFrame) -> DataFrame:
 
 
 def windows_at(rows: DataFrame, places: DataFrame, values: Values, width: int) -> DataFrame:
-    """The single windows of some stretches (place, version, start, n): rows (window, place, version, start), dealt by window."""
+    """The single windows of some stretches (place, version, start, n): rows (window, place, version, start)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,8 +104,7 @@ def windows_at(rows: DataFrame, places: DataFrame, values: Values, width: int) -
                 yield pa.record_batch([pa.array(found), batch.column(1).take(row), batch.column(2).take(row), pa.array(begin)], ["window", *ROW, "start"])
 
     listed = spans_by_row(places)
-    found = rows.join(listed, [*ROW]).select("text", *ROW, "spans").mapInArrow(run, "window long, place long, version long, start long")
-    return found.repartition("window")
+    return rows.join(listed, [*ROW]).select("text", *ROW, "spans").mapInArrow(run, "window long, place long, version long, start long")
 
 
 def span_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

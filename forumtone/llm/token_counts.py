@@ -24,8 +24,8 @@ from forumtone.llm.stages import map_texts
 SPACE = "▁"
 #: A word with the spaces before it, or spaces at the end.
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Words whose counts a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose counts a Python worker remembers; beyond that it starts afresh.  Longer words are counted each time.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 50
 
 
 class TokenCounter(dict):
@@ -71,7 +71,9 @@ class TokenCounter(dict):
         return count
 
     def __missing__(self, unit: str) -> int:
-        count = self[unit] = self.merge(unit)
+        count = self.merge(unit)
+        if len(unit) <= REMEMBERED_LENGTH:
+            self[unit] = count
         return count
 
     def count(self, text: str | None) -> int:

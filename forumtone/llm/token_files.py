@@ -29,8 +29,8 @@ BLOCK_SCHEMA = (
     "part long, block long, base long, docs array<long>, tokens array<long>, "
     "rules binary, rule_lengths binary, symbols binary"
 )
-#: Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 700_000
+#: Words whose ids a Python worker remembers, and their bytes; beyond either it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 700_000, 20_000_000
 #: A word in lower case: its letters, marks after them, and anything else; only words without the last split plainly.
 SPLIT = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)([^ ]*) ")
 
@@ -66,13 +66,14 @@ class WordEncoder:
 
     def forget(self) -> None:
         # Many words share their letters, so ids are kept by part; a word is the numbers of two parts.
-        self.words, self.parts = _Numbers(), _Numbers({"": 0})
+        self.words, self.parts, self.size = _Numbers(), _Numbers({"": 0}), 0
         self.word_parts = np.zeros((0, 2), np.int32)
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
         """Note the parts of new words, and have the tokenizer encode the parts that are new."""
         plain, known = [w.decode() for w in words], len(self.parts)
+        self.size += sum(map(len, words))
         split = SPLIT.findall(" ".join(plain).lower() + " ")
         part = self.parts.__getitem__
         first = [part(word if rest else letters) for word, (letters, _, rest) in zip(plain, split, strict=True)]
@@ -91,7 +92,7 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, `end` after each, and how many each has."""
-        if len(self.words) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS or self.size > REMEMBERED_BYTES:
             self.forget()
         known, number = len(self.words), self.words.__getitem__
         whole = {i: [] for i, t in enumerate(texts) if self.special and self.special.search(t)}

@@ -1,5 +1,8 @@
 """Operators on small made-up tables: nulls, empty and long texts, repeated rows, ties, clashing columns, empty tables."""
 
+import re
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +16,9 @@ from forumtone.llm.near_duplicates import near_duplicates
 from forumtone.llm.quality import fit_quality, quality_score
 from forumtone.llm.repeated_bytes import remove_repeated_bytes
 from forumtone.llm.repeated_passages import remove_repeated_passages
-from forumtone.llm.secrets import Rule, find_secrets
-from forumtone.llm.token_counts import count_tokens
-from forumtone.llm.token_files import read_document, token_index, write_tokens
+from forumtone.llm.secrets import MORE_RULES, Rule, find_secrets
+from forumtone.llm.token_counts import TokenCounter, count_tokens
+from forumtone.llm.token_files import WordEncoder, read_document, token_index, write_tokens
 
 WORDS = " ".join(f"w{i % 97}x{i}" for i in range(90))
 # Made up for the test: text, kept, size, start, n and key clash with names that operators use inside.
@@ -145,3 +148,29 @@ def test_secrets_of_many_rules_are_found(spark):
     docs = spark.createDataFrame([(i, f"see {name}123 here") for i, name in enumerate(names)], "doc_id long, text string")
     found = find_secrets(docs, tuple(Rule(name, name + "[0-9]+") for name in names)).collect()
     assert {r.doc_id: [tuple(x) for x in r.found] for r in found} == {i: [(name, 4, 10)] for i, name in enumerate(names)}
+
+
+def test_memory_stays_flat_on_long_words():
+    """Texts without spaces are one word each, and there may be any number of them."""
+    counter, encoder = TokenCounter(tokenizer_file(PIECE_TOKENIZER)), WordEncoder(tokenizer_file(WORD_TOKENIZER))
+    rng, most = np.random.default_rng(2), 0
+    for _ in range(30):
+        texts = ["".join(row) for row in rng.choice(list("abcdefgh"), (100, 10_000))]
+        assert counter.count(texts[0]) > 1_000
+        ids, sizes = encoder.encode([t.encode() for t in texts], 2)
+        assert len(ids) == sizes.sum() and (sizes > 1_000).all()
+        most = max(most, sum(map(len, encoder.words)))
+    assert sum(map(len, counter)) < 1_000 and most <= 21_000_000
+
+
+def test_web_tokens_are_found_in_linear_time():
+    """The plain pattern looks at a run of one letter group again from each of its places."""
+    rule = next(r for r in MORE_RULES if r.kind == "web_token")
+    plain = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+")
+    rng = np.random.default_rng(3)
+    for _ in range(3_000):
+        text = "".join(rng.choice(["eyJ", "eyJabcdefgh", ".", "-x", "12345678", " "], 12, p=[0.2, 0.3, 0.3, 0.05, 0.1, 0.05]))
+        assert [m.span(rule.secret) for m in re.finditer(rule.pattern, text)] == [m.span() for m in plain.finditer(text)]
+    start = time.monotonic()
+    assert not re.search(rule.pattern, "eyJ" * 350_000)
+    assert time.monotonic() - start < 1
