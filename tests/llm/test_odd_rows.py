@@ -109,6 +109,24 @@ def test_quality_without_labels_scores_the_prior(spark, docs):
         assert want is None or scores == pytest.approx([want] * len(ROWS))
 
 
+def test_nonsense_scores_below_the_text_that_it_was_made_from(spark, data_root):
+    """Letters change places within a text, made up for the test: its marks, word lengths and shares of letters stay."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    rng, rows = np.random.default_rng(4), []
+    for r in docs.join(labels.where("quality = 1"), "doc_id").where("length(text) > 200").collect():
+        letters = [i for i, c in enumerate(r.text) if c.islower()]
+        mixed = list(r.text)
+        for i, j in zip(letters, rng.permutation(letters), strict=True):
+            mixed[i] = r.text[j]
+        rows.append((r.text, "".join(mixed)))
+    model = fit_quality(docs, labels)
+    pairs = spark.createDataFrame(rows, "text string, mixed string")
+    scores = np.array(pairs.select(quality_score(model, F.col("text")), quality_score(model, F.col("mixed"))).collect())
+    assert len(scores) > 50 and (scores[:, 0] > scores[:, 1]).mean() > 0.95
+    assert (scores[:, 0] >= 0.5).mean() > 0.95 and (scores[:, 1] < 0.5).mean() > 0.8
+
+
 def test_documents_are_read_on_their_own(spark, docs, scratch):
     from tokenizers import Tokenizer
 
