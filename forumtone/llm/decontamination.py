@@ -59,8 +59,7 @@ def _seed_rows(df: DataFrame, masks: Sequence[str], known: np.ndarray | None = N
             if known is None:
                 place = np.arange(len(seed))
             else:
-                first = seed >> U64(64 - _BITS)
-                place = np.flatnonzero(known[(first >> U64(3)).astype(np.int64)] >> (first & U64(7)).astype(np.uint8) & 1)
+                place = np.flatnonzero(maybe_known(known, seed))
             row = np.searchsorted(at, place, "right") - 1
             inside = place + len(mask) <= at[row + 1]
             rows.append(row[inside])
@@ -71,7 +70,7 @@ def _seed_rows(df: DataFrame, masks: Sequence[str], known: np.ndarray | None = N
     return map_texts(df, run, "row long, seed long")
 
 
-def _known_seeds(item_seeds: DataFrame) -> np.ndarray:
+def known_seeds(item_seeds: DataFrame) -> np.ndarray:
     """A table of bits, eight to a byte: those that the first bits of any seed name are set."""
     first = F.shiftrightunsigned("seed", 64 - _BITS)
     parts = item_seeds.select(F.shiftright(first, 6).alias("part"), F.expr("shiftleft(1L, cast(shiftrightunsigned(seed, %d) & 63 AS int))" % (64 - _BITS)).alias("bit"))
@@ -81,6 +80,12 @@ def _known_seeds(item_seeds: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
+def maybe_known(known: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """1 where `known` has the bit of a seed, else 0: that seed is surely not among those that the table was made of."""
+    first = seed >> U64(64 - _BITS)
+    return known[(first >> U64(3)).astype(np.int64)] >> (first & U64(7)).astype(np.uint8) & 1
+
+
 def _shifts(own: np.ndarray, other: np.ndarray, masks: Sequence[str]) -> np.ndarray:
     """Where two texts may line up: word q of the first meets word q + shift of the second."""
     found = np.zeros(len(own) + len(other), bool)
@@ -132,7 +137,7 @@ def leaked_passages(
     docs = docs.select(row(id, text).alias("row"), F.col(id).alias("id"), F.col(text).alias("text"))
     items = items.where(F.col(item_id).isNotNull()).select(row(item_id, item_text).alias("row"), F.col(item_id).alias("item"), F.col(item_text).alias("item_text")).distinct()
     wanted = written(_seed_rows(items.select("row", F.col("item_text").alias("text")), masks), "item-seeds")
-    held = _seed_rows(docs.select("row", "text"), masks, _known_seeds(wanted))
+    held = _seed_rows(docs.select("row", "text"), masks, known_seeds(wanted))
     pairs = written(held.join(wanted.withColumnRenamed("row", "item_row"), "seed").select("row", "item_row").distinct(), "maybe-leaks")
 
     def check(batch: pa.RecordBatch) -> pa.RecordBatch:

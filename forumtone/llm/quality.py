@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumtone.llm.decontamination import known_seeds, maybe_known
 from forumtone.llm.rolling import mix, slices, text_bytes, words
 from forumtone.llm.stages import PIECE_BYTES
 
@@ -164,6 +165,17 @@ def _count_sequences(df: DataFrame, text: str) -> np.ndarray:
     return out.reshape(len(SEQUENCES), -1)
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame, id: str) -> DataFrame:
+    """The rows of `texts` whose id is in `ids`; most others are told by a table of bits, so that the join doesn't shuffle them."""
+    known = known_seeds(ids.select(F.xxhash64(id).alias("seed")))
+
+    @F.arrow_udf("boolean")
+    def maybe(seed: pa.Array) -> pa.Array:
+        return pa.array(maybe_known(known, seed.to_numpy().view(U64)).astype(bool))
+
+    return texts.where(maybe(F.xxhash64(id))).join(ids, id, "left_semi")
+
+
 def _features(df: DataFrame, text: str, familiar: np.ndarray) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +200,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: st
     texts = docs.select(id, F.coalesce(F.col(text), F.lit("")).alias(text))
     counting = F.pmod(F.xxhash64(F.lit("half"), id), F.lit(2)) == 0
     trusted = known.where("label = 1").select(id).distinct()
-    familiar = familiarity(_count_sequences(texts.join(trusted.where(counting), id, "left_semi"), text))
+    familiar = familiarity(_count_sequences(_texts_of(texts.where(counting), trusted.where(counting), id), text))
     some_trusted = _drawn(trusted.where(~counting), id, fit_texts)
     unlabelled = _drawn(docs.select(id).where(~counting), id, fit_texts).distinct()
     positive, rest = (_features(texts.join(F.broadcast(some), id, "left_semi"), text, familiar) for some in (some_trusted, unlabelled))
