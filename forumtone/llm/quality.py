@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from forumtone.llm.decontamination import known_seeds, maybe_known
 from forumtone.llm.rolling import mix, slices, text_bytes, words
-from forumtone.llm.stages import PIECE_BYTES
+from forumtone.llm.stages import PIECE_BYTES, written
 
 U64 = np.uint64
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -166,14 +166,17 @@ def _count_sequences(df: DataFrame, text: str) -> np.ndarray:
 
 
 def _texts_of(texts: DataFrame, ids: DataFrame, id: str) -> DataFrame:
-    """The rows of `texts` whose id is in `ids`; most others are told by a table of bits, so that the join doesn't shuffle them."""
+    """The rows of `texts` whose id is in `ids`; most others are told by a table of bits, so that the join doesn't shuffle them.
+
+    They are written, as a task that went on to work on them in Python would hold two Python workers.
+    """
     known = known_seeds(ids.select(F.xxhash64(id).alias("seed")))
 
     @F.arrow_udf("boolean")
     def maybe(seed: pa.Array) -> pa.Array:
         return pa.array(maybe_known(known, seed.to_numpy().view(U64)).astype(bool))
 
-    return texts.where(maybe(F.xxhash64(id))).join(ids, id, "left_semi")
+    return written(texts.where(maybe(F.xxhash64(id))).join(ids, id, "left_semi"), "trusted-texts")
 
 
 def _features(df: DataFrame, text: str, familiar: np.ndarray) -> np.ndarray:
