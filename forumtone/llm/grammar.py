@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_BITS = 16
-#: A pair becomes a rule if it occurs this often; a rule itself takes the room of three symbols.
-LEAST_USES = 12
+_BITS = 18
+#: A pair becomes a rule if it occurs this often: a use saves one symbol, and a rule takes the room of three.
+LEAST_USES = 4
 
 
 @dataclass(frozen=True)
@@ -50,50 +50,53 @@ class Grammar:
         return self.expand(self.symbols[first:last])[start - skipped : end - skipped]
 
 
-def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs with LEAST_USES uses or more, the most frequent first, and the positions where one starts."""
-    a, b = symbols[:-1], symbols[1:]
+def _frequent_pairs(symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Count the pairs that start at the positions `at`, and pick those with LEAST_USES uses or more.
+
+    Returns these pairs, the most frequent first; the positions where one
+    starts, and which; and positions left out because they overlap the same
+    pair (in a run of one id, every second one counts).
+    """
+    a, b = symbols[at], symbols[at + 1]
     slot = (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BITS)
-    count = np.bincount(slot, minlength=1 << _BITS)
-    # Rare pairs share slots with others; only slots well above that noise are counted exactly.
-    heavy = count >= max(LEAST_USES, 2 * len(symbols) >> _BITS)
-    at = np.flatnonzero(heavy[slot])
-    keys = a[at].astype(np.uint64) << np.uint64(32) | b[at]
-    pairs, which, uses = np.unique(keys, return_inverse=True, return_counts=True)
+    # A slot holds all uses of a pair, so those in emptier slots need not be sorted.
+    full = (np.bincount(slot, minlength=1 << _BITS) >= LEAST_USES)[slot]
+    at, keys = at[full], a[full].astype(np.uint64) << np.uint64(32) | b[full]
+    apart = np.append(True, (np.diff(at) != 1) | (keys[1:] != keys[:-1]))[: len(at)]
+    counted = (np.arange(len(at)) - np.maximum.accumulate(np.where(apart, np.arange(len(at)), 0))) % 2 == 0
+    overlapping, at = at[~counted], at[counted]
+    pairs, which, uses = np.unique(keys[counted], return_inverse=True, return_counts=True)
     order = np.argsort(-uses, kind="stable")
     order = order[uses[order] >= LEAST_USES]
     number = np.full(len(pairs), -1)
     number[order] = np.arange(len(order))
     number = number[which]
-    return pairs[order], np.stack([at[number >= 0], number[number >= 0]])
+    return pairs[order], at[number >= 0], number[number >= 0], overlapping
 
 
 def compress(ids: np.ndarray, base: int) -> Grammar:
-    """Replace frequent pairs by rules until a round saves less than one symbol in fifty."""
+    """Replace frequent pairs by rules until no pair is left that pays for its rule."""
     symbols, pairs = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
-    while len(symbols) > 1:
-        keys, (at, number) = _frequent_pairs(symbols)
-        if not len(at):
+    live = np.arange(max(0, len(symbols) - 1))  # where pairs start that may be frequent
+    while True:
+        keys, frequent, number, overlapping = _frequent_pairs(symbols, live)
+        if not len(keys):
             break
         # Where pairs overlap, the more frequent one goes first: drop a position whose neighbour ranks higher.
-        rank = np.full(len(symbols) + 1, len(keys) + 1)
-        rank[at] = number
-        left = np.where(at > 0, rank[at - 1], len(keys) + 1)
-        keep = (number < left) & (number <= rank[at + 1])
-        at, number = at[keep], number[keep]
-        # Of equal neighbours (runs of one id) the first of each two stays.
-        if len(at) > 1 and (np.diff(at) == 1).any():
-            new = np.concatenate([[True], np.diff(at) != 1])
-            even = (np.arange(len(at)) - np.flatnonzero(new)[np.cumsum(new) - 1]) % 2 == 0
-            at, number = at[even], number[even]
-        used, number, uses = np.unique(number, return_inverse=True, return_counts=True)
-        good = (uses >= LEAST_USES)[number]
-        used, at, number = used[uses >= LEAST_USES], at[good], (np.cumsum(uses >= LEAST_USES) - 1)[number[good]]
-        if len(at) < len(symbols) // 50:
-            break
+        rank = np.full(len(symbols) + 1, len(keys))
+        rank[frequent] = number
+        keep = (number < rank[frequent - 1]) & (number < rank[frequent + 1])
+        at, number = frequent[keep], number[keep]
+        uses = np.bincount(number, minlength=len(keys))
+        used = uses >= LEAST_USES  # always so for the first pair
+        at, number = at[used[number]], (np.cumsum(used) - 1)[number[used[number]]]
         symbols[at] = base + len(pairs) + number
-        symbols = np.delete(symbols, at + 1)
         pairs = np.concatenate([pairs, np.stack([keys[used] >> np.uint64(32), keys[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)])
+        # Only pairs with a new symbol can have become frequent; of the others, those that were may still be.
+        again, stays = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        again[frequent] = again[overlapping] = again[at] = again[np.maximum(at, 1) - 1] = True
+        stays[at + 1] = False
+        symbols, live = symbols[stays], np.flatnonzero(again[stays][:-1])
     lengths = np.ones(len(pairs), np.uint32)
     settled = 0
     while settled < len(pairs):  # a rule's parts are ids or earlier rules

@@ -1,5 +1,7 @@
 """Operators on small made-up tables: nulls, empty and long texts, repeated rows, ties, clashing columns, empty tables."""
 
+import collections
+import itertools
 import re
 import time
 
@@ -143,6 +145,21 @@ def test_grammar_round_trips():
         assert len(g.symbols) <= len(ids)
 
 
+def test_grammar_leaves_no_pair_that_pays_for_its_rule():
+    rng = np.random.default_rng(4)
+    for kinds in (1, 2, 3, 40):
+        for size in (0, 1, 2, 7, 8, 9, 300, 3000):
+            ids = rng.integers(0, kinds, size)
+            g = grammar.compress(ids, 1000)
+            assert (g.expand(g.symbols) == ids).all()
+            uses, last = collections.Counter(), {}
+            for i, pair in enumerate(itertools.pairwise(g.symbols.tolist())):
+                if last.get(pair) != i - 1:  # uses may not overlap
+                    uses[pair] += 1
+                    last[pair] = i
+            assert max(uses.values(), default=0) < grammar.LEAST_USES
+
+
 def test_filters_have_no_false_negatives():
     rng = np.random.default_rng(2)
     for n in (0, 1, 3, 500, 20_000):
