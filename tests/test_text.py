@@ -172,3 +172,13 @@ def test_very_long_words_and_apostrophes_pass(spark, mapping):
     bodies = ["'" * 40_000, "'" + "a" * 40_000, "x'" * 20_000]
     df = spark.createDataFrame([(str(i), i, b) for i, b in enumerate(bodies)], "id string, retrieved_on long, body string")
     assert len(cleaning.ngram_terms(df, mapping).collect()) == 3
+
+
+def test_contractions_are_looked_up_only_for_words_of_the_dictionary(spark):
+    spellings = ["can't", "don't", "isn't", "won't", "you're", "they're", "we've", "I'm", "it's", "that's", "let's", "aren't"]
+    mapping = T.contraction_map_sql(spellings)
+    df = spark.createDataFrame([("Dont say CANT , some word is 'isnt' and it's Élan .",)], "body string")
+    out = df.select(F.expr(T.lower_normalized_tokens_sql("`body`", mapping)).alias("x"))
+    assert out.first()["x"] == ["don't", "say", "can't", ",", "some", "word", "is", "isn't", "and", "it's", "élan", "."]
+    # A set of the keys, so that other words don't go through the map key by key.
+    assert "INSET" in out._jdf.queryExecution().optimizedPlan().toString()
