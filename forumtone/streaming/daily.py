@@ -40,9 +40,12 @@ def day_changes(new: DataFrame, before: DataFrame | None) -> dict[str, list[int]
     if before is not None:
         old = before.select("id", F.col("retrieved_on").alias("old_crawl"), *[F.col(c).alias(f"old_{c}") for c in ("day", "kept", "pos", "neg")])
         new = new.join(old, "id", "left").where("old_crawl IS NULL OR retrieved_on > old_crawl")
-    added = new.where("kept").select("day", F.lit(1).alias("n"), "pos", "neg")
+    changes = [F.when(F.col("kept"), F.struct("day", F.lit(1).alias("n"), "pos", "neg"))]
     if before is not None:
-        added = added.union(new.where("old_kept").select("old_day", F.lit(-1), -F.col("old_pos"), -F.col("old_neg")))
+        taken = F.struct(F.col("old_day").alias("day"), F.lit(-1).alias("n"), (-F.col("old_pos")).alias("pos"), (-F.col("old_neg")).alias("neg"))
+        changes.append(F.when(F.col("old_kept"), taken))
+    # Both changes of a comment come from one row, so earlier versions are looked up once.
+    added = new.select(F.inline(F.array_compact(F.array(*changes))))
     return {str(r[0]): list(r[1:]) for r in added.groupBy("day").agg(F.sum("n"), F.sum("pos"), F.sum("neg")).collect()}
 
 
