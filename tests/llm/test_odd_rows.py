@@ -145,6 +145,16 @@ def test_grammar_round_trips():
         assert len(g.symbols) <= len(ids)
 
 
+def test_grammar_gives_back_the_whole_sequence_for_small_and_large_ids():
+    rng = np.random.default_rng(5)
+    for base in (1000, 1 << 31):
+        for n in (0, 1, 2, 5000):
+            ids = np.repeat(rng.integers(0, 9, n), rng.integers(1, 5, n)).astype(np.uint32)
+            ids[ids == 8] = base - 1
+            g = grammar.compress(ids, base)
+            assert g.ids().tolist() == ids.tolist() == g.expand(g.symbols).tolist()
+
+
 def test_grammar_leaves_no_pair_that_pays_for_its_rule():
     rng = np.random.default_rng(4)
     for kinds in (1, 2, 3, 40):
