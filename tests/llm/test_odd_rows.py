@@ -219,3 +219,12 @@ def test_web_tokens_are_found_in_linear_time():
     start = time.monotonic()
     assert not re.search(rule.pattern, "eyJ" * 350_000)
     assert time.monotonic() - start < 1
+
+
+def test_repeated_passages_read_the_stretches_of_all_texts_once(spark):
+    words = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, words), (2, words), (3, f"{words} more"), (4, "short")], "doc_id long, text string")
+    cut = remove_repeated_passages(docs)
+    assert {r.doc_id: r.n_removed for r in cut.collect()} == {1: 0, 2: 80, 3: 80, 4: 0}
+    # What is left for the last step are the repeated stretches; the tables of all stretches are done with.
+    assert {path.split("/")[-4] for path in cut.inputFiles()} == {"repeated-stretches"}
