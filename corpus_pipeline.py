@@ -18,13 +18,16 @@ from forumtone.llm.stages import written
 from forumtone.llm.token_files import token_index, write_tokens
 from forumtone.session import run_folder
 
+#: For stages that hold whole texts: a third smaller than with Spark's default, and all of them stay until the end.
+TEXT_COMPRESSION = "zstd"
+
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """The documents as (row, doc), where row tells every two rows apart, also those with equal or null ids.
 
     They are written once, so that a row has the same number wherever it is read.
     """
-    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name, TEXT_COMPRESSION)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -77,5 +80,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables; the result lists the encoded documents."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), f"pipeline-{name}")
+        docs = written(stage(spark, docs, folder), f"pipeline-{name}", TEXT_COMPRESSION)
     return docs

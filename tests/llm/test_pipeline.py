@@ -86,3 +86,9 @@ def test_pipeline_encodes_what_the_stages_keep(spark, data_root):
         docs = P.written(stage(spark, docs, folder), "test-stage")
     rows = P.run(spark, folder).collect()
     assert sorted(r["doc_id"] for r in rows) == sorted(r["doc_id"] for r in docs.select("doc_id").collect())
+
+
+def test_copies_of_texts_are_written_compactly(spark):
+    docs = spark.createDataFrame([(1, "a text"), (None, None)], "doc_id long, text string")
+    rows = P.numbered(docs, "compact-rows")
+    assert rows.count() == 2 and all(path.endswith(".zstd.parquet") for path in rows.inputFiles())
