@@ -1,6 +1,7 @@
 """The five reports in one frame, and their nightly refresh."""
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from forumtone.plans import model_jobs, refresh, report_jobs
@@ -74,3 +75,15 @@ def test_score_features_share_rows_and_terms(spark, folder):
     assert len(rows) == 8 and len({(r["n_train"], r["n_test"], r["n_terms"]) for r in rows}) == 1
     alone = {r["classifier"]: r["test_auc"] for r in rows if r["features"] == "terms"}
     assert all(r["gain"] == pytest.approx(r["test_auc"] - alone[r["classifier"]]) for r in rows)
+
+
+def test_fits_carry_no_description_of_the_terms(spark, folder, monkeypatch):
+    # Descriptions and encoders go along with every task of every pass, so a fit must not see them.
+    seen, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, data, *a: seen.append(data) or fit(self, data, *a))
+    model_jobs.compare_score_features(spark, folder)
+    model_jobs.train_classifiers(spark, folder)
+    assert len(seen) == 10
+    for data in seen:
+        assert data.schema["features"].metadata == {}
+        assert "UDF" not in data._jdf.queryExecution().toString()
