@@ -208,6 +208,18 @@ def test_memory_stays_flat_on_long_words():
     assert sum(map(len, counter)) < 1_000 and most <= 21_000_000
 
 
+def test_new_words_reach_the_tokenizer_together(monkeypatch):
+    """However plain and odd words alternate, there is one call for each kind, and the ids are the tokenizer's own."""
+    encoder, calls, encode_parts = WordEncoder(tokenizer_file(WORD_TOKENIZER)), [], WordEncoder._encode_parts
+    monkeypatch.setattr(WordEncoder, "_encode_parts", lambda self, parts, odd: calls.append(odd) or encode_parts(self, parts, odd))
+    # Made up for the test: words with and without digits and foreign letters, white space at the ends, and a special string.
+    texts = [" ".join(f"word{'abcdefghij'[i % 10] * i}, x{i}y \u0416{i}" for i in range(40)), "  Both \t ends \n", "", " ", "a<|endoftext|>b", "\u00c9T\u00c9!! it's"]
+    ids, sizes = encoder.encode([t.encode() for t in texts], 2)
+    want = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(x) for x in want]
+    assert sorted(calls) == [False, True]
+
+
 def test_web_tokens_are_found_in_linear_time():
     """The plain pattern looks at a run of one letter group again from each of its places."""
     rule = next(r for r in MORE_RULES if r.kind == "web_token")
